@@ -1,0 +1,52 @@
+"""Comparing a Spark result with reference SQL run by DuckDB over the same Parquet tables."""
+
+from __future__ import annotations
+
+import math
+from collections import Counter
+from datetime import date, datetime
+from decimal import Decimal
+
+import duckdb
+
+TABLES = ("customer_export", "order_export", "export_files")
+
+
+def duckdb_rows(data_dir: str, sql: str, tables=TABLES) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{t}.parquet')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, Decimal):
+        v = float(v)
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 6)
+    if isinstance(v, datetime):
+        return v.date()
+    return v
+
+
+def as_bag(rows) -> Counter:
+    return Counter(tuple(_norm(v) for v in r) for r in rows)
+
+
+def assert_same_bag(spark_df, data_dir: str, sql: str) -> None:
+    cols, expected = duckdb_rows(data_dir, sql)
+    assert [c.lower() for c in cols] == [c.lower() for c in spark_df.columns], (cols, spark_df.columns)
+    got = as_bag(spark_df.collect())
+    want = as_bag(expected)
+    if got != want:
+        missing = list((want - got).items())[:5]
+        extra = list((got - want).items())[:5]
+        raise AssertionError(f"rows differ: expected but missing {missing}; unexpected {extra}; "
+                             f"{sum(got.values())} vs {sum(want.values())} rows")
+
+
+__all__ = ["assert_same_bag", "duckdb_rows", "as_bag", "date"]
