@@ -14,7 +14,7 @@ then matches two small tables, and pairs = m * n, total = m * sum.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -43,13 +43,16 @@ def report_sides(customers: DataFrame, orders: DataFrame, customer_key: str | No
 def pair_totals(customers: DataFrame, orders: DataFrame,
                 customer_dims: Mapping[str, Column], order_dims: Mapping[str, Column],
                 customer_key: str | None = None, order_key: str | None = None,
-                keep: Column | None = None, with_total: bool = True) -> DataFrame:
+                keep: Column | None = None, with_total: bool = True,
+                on: Sequence[str] = ()) -> DataFrame:
     """Pairs and summed order value per combination of the given dimensions.
 
     ``customer_dims`` / ``order_dims`` map output names to expressions over
     the customer / order rows. ``keep`` filters order rows (default: status not
-    exactly ``'CANCELLED'``, NULL kept). Returns the dimension columns plus
-    ``pairs`` (bigint) and, with ``with_total``, ``total`` (exact decimal).
+    exactly ``'CANCELLED'``, NULL kept). ``on`` names columns both sides carry
+    (a folder, an export date) that must also match; they lead the output.
+    Returns those and the dimension columns plus ``pairs`` (bigint) and, with
+    ``with_total``, ``total`` (exact decimal).
     """
     customers, orders, ck, ok = report_sides(customers, orders, customer_key, order_key)
     if keep is None:
@@ -58,16 +61,22 @@ def pair_totals(customers: DataFrame, orders: DataFrame,
     o_aggs = [F.count(F.lit(1)).alias("_n")]
     if with_total:
         o_aggs.append(F.sum(number_or_default(column_or_null(orders, ORDER_TOTAL))).alias("_v"))
+    shared = list(on)
     o = (orders.where(keep & F.col(f"`{ok}`").isNotNull())
-         .groupBy(F.col(f"`{ok}`").cast("string").alias("_oid"),
+         .groupBy(*[F.col(f"`{k}`") for k in shared],
+                  F.col(f"`{ok}`").cast("string").alias("_oid"),
                   *[e.alias(n) for n, e in order_dims.items()])
          .agg(*o_aggs))
     c = (customers.where(F.col(f"`{ck}`").isNotNull())
-         .groupBy(F.col(f"`{ck}`").cast("string").alias("_cid"),
+         .groupBy(*[F.col(f"`{k}`").alias(f"_c_{k}") for k in shared],
+                  F.col(f"`{ck}`").cast("string").alias("_cid"),
                   *[e.alias(n) for n, e in customer_dims.items()])
          .agg(F.count(F.lit(1)).alias("_m")))
-    j = c.join(o, c["_cid"] == o["_oid"], "inner")
-    dims = list(customer_dims) + list(order_dims)
+    cond = c["_cid"] == o["_oid"]
+    for k in shared:
+        cond = cond & (c[f"_c_{k}"] == o[f"`{k}`"])
+    j = c.join(o, cond, "inner")
+    dims = shared + list(customer_dims) + list(order_dims)
     aggs = [F.sum(F.col("_m") * F.col("_n")).alias("pairs")]
     if with_total:
         aggs.append(F.sum(F.col("_m") * F.col("_v")).alias("total"))

@@ -6,6 +6,8 @@ the customer/order join is done on per-Id aggregates and never on raw pairs.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,45 +51,55 @@ def order_total_by_age_bucket(customers: DataFrame, orders: DataFrame) -> DataFr
     return stack_buckets(wide, [])
 
 
-def series_from_crosstab(ct: DataFrame, null_label: str = NULL_LABEL) -> DataFrame:
+def series_from_crosstab(ct: DataFrame, null_label: str = NULL_LABEL,
+                         group_cols: Sequence[str] = (), fail_empty: bool = True) -> DataFrame:
     """Choose the report's dimension from the data and return its chart series.
 
     If any kept pair has a non-NULL gender: one bar per exact gender text in
     code-point order, NULL last and labelled ``null_label``. Otherwise the five
-    age buckets in order, 0 for an empty one. No kept pair at all raises.
-
-    Both candidate series come from the same small cross-tab; a window over
-    their union (a handful of bars) picks one, so the data is read once and no
-    cross join is needed.
+    age buckets in order, 0 for an empty one. With ``fail_empty``, no kept
+    pair at all raises.
+
+    With ``group_cols`` (a folder, an export date) each group gets its own
+    series and its own choice of dimension; groups without kept pairs give no
+    rows. Both candidate series come from the same small cross-tab; a window
+    over their union (a handful of bars per group) picks one, so the data is
+    read once and no cross join is needed.
     """
-    gender_rows = (ct.groupBy("gender").agg(F.sum("total").alias("total"))
-                   .select(F.lit("gender").alias("dimension"), F.col("gender").alias("_key"),
+    groups = [F.col(f"`{g}`") for g in group_cols]
+    gender_rows = (ct.groupBy(*groups, "gender").agg(F.sum("total").alias("total"))
+                   .select(*groups, F.lit("gender").alias("dimension"),
+                           F.col("gender").alias("_key"),
                            F.lit(None).cast("int").alias("_bpos"), "total",
                            F.lit(None).cast("boolean").alias("_has_gender"),
                            F.lit(None).cast("long").alias("_all_pairs")))
-    wide = ct.agg(F.sum("pairs").alias("_all_pairs"),
-                  F.max(F.col("gender").isNotNull()).alias("_has_gender"),
-                  *bucket_columns(F.col("position"), F.col("total")))
-    age_rows = (stack_buckets(wide, ["_all_pairs", "_has_gender"])
-                .select(F.lit("age_bucket").alias("dimension"), F.col("age_bucket").alias("_key"),
-                        F.col("position").alias("_bpos"),
+    wide = ct.groupBy(*groups).agg(F.sum("pairs").alias("_all_pairs"),
+                                   F.max(F.col("gender").isNotNull()).alias("_has_gender"),
+                                   *bucket_columns(F.col("position"), F.col("total")))
+    age_rows = (stack_buckets(wide, list(group_cols) + ["_all_pairs", "_has_gender"])
+                .select(*groups, F.lit("age_bucket").alias("dimension"),
+                        F.col("age_bucket").alias("_key"), F.col("position").alias("_bpos"),
                         F.col("total").cast("decimal(38,6)").alias("total"),
                         "_has_gender", "_all_pairs"))
-    everything = Window.partitionBy()
+    per_group = Window.partitionBy(*groups)
     both = (gender_rows.unionByName(age_rows)
-            .withColumn("_has_gender", F.max("_has_gender").over(everything))
-            .withColumn("_all_pairs", F.max("_all_pairs").over(everything)))
+            .withColumn("_has_gender", F.max("_has_gender").over(per_group))
+            .withColumn("_all_pairs", F.max("_all_pairs").over(per_group)))
     chosen = both.where(F.when(F.coalesce(F.col("_has_gender"), F.lit(False)),
                                F.col("dimension") == "gender")
                         .otherwise(F.col("dimension") == "age_bucket"))
-    order = Window.orderBy(F.col("_bpos").asc_nulls_last(), F.col("_key").asc_nulls_last())
+    if not fail_empty:
+        chosen = chosen.where(F.coalesce(F.col("_all_pairs"), F.lit(0)) > 0)
+    order = per_group.orderBy(F.col("_bpos").asc_nulls_last(), F.col("_key").asc_nulls_last())
     no_pairs = F.coalesce(F.col("_all_pairs"), F.lit(0)) == 0
+    total = F.col("total").cast("double")
+    if fail_empty:
+        total = F.when(no_pairs, F.raise_error(F.lit(EMPTY_MESSAGE))).otherwise(total)
     return chosen.select(
-        "dimension",
+        *groups, "dimension",
         F.row_number().over(order).cast("int").alias("position"),
         F.coalesce(F.col("_key"), F.lit(null_label)).alias("label"),
-        F.when(no_pairs, F.raise_error(F.lit(EMPTY_MESSAGE)))
-         .otherwise(F.col("total").cast("double")).alias("total"))
+        total.alias("total"))
 
 
 def order_total_report(customers: DataFrame, orders: DataFrame, customer_key: str | None = None,
