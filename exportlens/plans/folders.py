@@ -21,6 +21,7 @@ from exportlens.operators.aggregates import age_dims
 from exportlens.plans.pairs import column_or_null, pair_totals
 from exportlens.plans.report import order_total_report, series_from_crosstab
 from exportlens.sinks import tables as sink
+from exportlens.sources.csv_text import body_lines, records
 from exportlens.sources.drops import (CUSTOMERS_NAMES, FILE_KEY, ORDERS_NAMES, cells_long,
                                       drop_records, file_facts, first_available, fits_columns,
                                       table_rows)
@@ -31,30 +32,47 @@ EXPORT_DATE_REGEX = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
 
 @dataclass
 class DropSet:
-    """Records and per-file facts of all files below ``root``, and their deliveries.
+    """Parsed records and per-file facts of delivered files, and their deliveries.
 
     ``log`` has one row per delivery: file_id, folder, file_name, arrived_at.
-    With ``staged`` the parsed records and facts are checkpointed to the
-    session's checkpoint folder (``spark.checkpoint.dir``), which must be set.
+    ``recs`` holds every file's records (folder, file_name, row_no, cells).
+    Build it with :meth:`from_root` (files in drop folders) or
+    :meth:`from_bodies` (files held as text, such as a stream of arrivals).
     """
 
     spark: SparkSession
-    root: str
     log: DataFrame
-    staged: bool = True
-    recs: DataFrame = field(init=False)
+    recs: DataFrame
     facts: DataFrame = field(init=False)
 
     def __post_init__(self) -> None:
-        recs = drop_records(self.spark, self.root)
-        if self.staged:
-            # Parse once: every job reads records and facts several times, and a
-            # reliable checkpoint in the shared folder also cuts the lineage, so
-            # a lost executor does not send the job back to the raw files.
-            recs = recs.checkpoint(eager=True)
-        self.recs = recs
-        facts = file_facts(recs)
-        self.facts = facts.checkpoint(eager=True) if self.staged else facts
+        self.facts = file_facts(self.recs)
+
+    @classmethod
+    def from_root(cls, spark: SparkSession, root: str, log: DataFrame,
+                  staged: bool = True) -> "DropSet":
+        """Files below ``root``. With ``staged`` the parsed records are
+        checkpointed to ``spark.checkpoint.dir`` (which must be set): jobs read
+        them several times, and the cut lineage means a lost executor does not
+        send the job back to the raw files."""
+        recs = drop_records(spark, root)
+        if not staged:
+            return cls(spark, log, recs)
+        drops = cls(spark, log, recs.checkpoint(eager=True))
+        drops.facts = drops.facts.checkpoint(eager=True)
+        return drops
+
+    @classmethod
+    def from_bodies(cls, spark: SparkSession, files: DataFrame) -> "DropSet":
+        """Files given as rows (file_id, folder, file_name, arrived_at, body).
+
+        A path delivered more than once is parsed once (redeliveries are
+        identical); every delivery stays in the log.
+        """
+        one_per_path = files.dropDuplicates(FILE_KEY).select(*FILE_KEY, "body")
+        recs = records(body_lines(one_per_path, FILE_KEY), FILE_KEY)
+        log = files.select("file_id", *FILE_KEY, "arrived_at")
+        return cls(spark, log, recs)
 
 
 def _named(header: str, cells: str, name: str) -> Column:
