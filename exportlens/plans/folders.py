@@ -22,7 +22,8 @@ from exportlens.plans.pairs import column_or_null, pair_totals
 from exportlens.plans.report import order_total_report, series_from_crosstab
 from exportlens.sinks import tables as sink
 from exportlens.sources.csv_text import body_lines, records
-from exportlens.sources.drops import (CUSTOMERS_NAMES, FILE_KEY, ORDERS_NAMES, cells_long,
+from exportlens.sources.drops import (CUSTOMERS_NAMES, FILE_KEY, ORDERS_NAMES, cell_named,
+                                      cells_long,
                                       drop_records, file_facts, first_available, fits_columns,
                                       table_rows)
 from exportlens.sources.tables import CUSTOMER_COLUMNS, ORDER_COLUMNS
@@ -55,29 +56,27 @@ class DropSet:
         checkpointed to ``spark.checkpoint.dir`` (which must be set): jobs read
         them several times, and the cut lineage means a lost executor does not
         send the job back to the raw files."""
-        recs = drop_records(spark, root)
-        if not staged:
-            return cls(spark, log, recs)
-        drops = cls(spark, log, recs.checkpoint(eager=True))
-        drops.facts = drops.facts.checkpoint(eager=True)
+        drops = cls(spark, log, drop_records(spark, root, staged=staged))
+        if staged:
+            drops.facts = drops.facts.checkpoint(eager=True)
         return drops
 
     @classmethod
-    def from_bodies(cls, spark: SparkSession, files: DataFrame) -> "DropSet":
+    def from_bodies(cls, spark: SparkSession, files: DataFrame, staged: bool = False) -> "DropSet":
         """Files given as rows (file_id, folder, file_name, arrived_at, body).
 
         A path delivered more than once is parsed once (redeliveries are
         identical); every delivery stays in the log.
         """
         one_per_path = files.dropDuplicates(FILE_KEY).select(*FILE_KEY, "body")
-        recs = records(body_lines(one_per_path, FILE_KEY), FILE_KEY)
+        recs = records(body_lines(one_per_path, FILE_KEY), FILE_KEY, staged=staged)
         log = files.select("file_id", *FILE_KEY, "arrived_at")
         return cls(spark, log, recs)
 
 
 def _named(header: str, cells: str, name: str) -> Column:
     """The cell under header ``name`` (first occurrence), NULL when absent."""
-    return F.try_element_at(F.col(cells), F.array_position(F.col(header), F.lit(name)).cast("int"))
+    return cell_named(F.col(cells), F.col(header), name)
 
 
 def scan_csv_text(drops: DropSet) -> DataFrame:
@@ -147,8 +146,7 @@ def _keyed_rows(drops: DropSet, side_facts: DataFrame, prefix: str,
                                F.col(f"{prefix}header").alias("_header"),
                                F.col(f"{prefix}key").alias("_keyname"))
     rows = data.join(chosen, FILE_KEY)
-    key = F.try_element_at(F.col("cells"),
-                           F.array_position(F.col("_header"), F.col("_keyname")).cast("int"))
+    key = cell_named(F.col("cells"), F.col("_header"), F.col("_keyname"))
     return rows.select("folder", key.alias("_key"),
                        *[_named("_header", "cells", n).alias(n) for n in named])
 

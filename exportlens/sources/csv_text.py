@@ -27,6 +27,7 @@ that text. Nothing is trimmed. Empty cells are NULL.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -66,13 +67,19 @@ def _regex_escape(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\/" else ch for ch in text)
 
 
-def records(lines: DataFrame, key_cols: list[str]) -> DataFrame:
+def records(lines: DataFrame, key_cols: list[str], staged: bool = False) -> DataFrame:
     """Assemble CSV records from ordered lines and split them into cells.
 
     Input: ``key_cols`` naming the file, ``_block`` (split start), ``_idx``
     (order within the split) and ``_text``. Output: ``key_cols``, ``row_no``
     (0 for the header, then 1, 2, ... for data rows, blank lines skipped) and
     ``cells`` (array of text, NULL for empty cells).
+
+    The line positions come from a row id, which Spark treats as
+    nondeterministic, so it cannot share the scan between the two passes the
+    prefix sums need. With ``staged`` the two shared intermediates are kept
+    while the result is written once to the checkpoint folder
+    (``spark.checkpoint.dir``), and the checkpointed records are returned.
     """
     keys = [F.col(k) for k in key_cols]
     quotes = F.length("_text") - F.length(F.regexp_replace("_text", '"', ""))
@@ -86,6 +93,10 @@ def records(lines: DataFrame, key_cols: list[str]) -> DataFrame:
     odd_start = F.when((F.col("_lpar") == 1) & F.col("_nb"), 1).otherwise(0)
     lines = (lines.withColumn("_s0", F.sum(even_start).over(local))
              .withColumn("_s1", F.sum(odd_start).over(local)))
+    kept: list[DataFrame] = []
+    if staged:
+        lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(lines)
 
     splits = lines.groupBy(*keys, "_block").agg(F.sum("_q").alias("_bq"),
                                                 F.sum(even_start).alias("_b0"),
@@ -105,6 +116,9 @@ def records(lines: DataFrame, key_cols: list[str]) -> DataFrame:
     placed = (placed.where(~((gpar == 0) & ~F.col("_nb")))
               .select(*key_cols, "_block", "_idx", "_text",
                       is_start.alias("_start"), is_end.alias("_end"), rec.alias("_rec")))
+    if staged:
+        placed = placed.persist(StorageLevel.MEMORY_AND_DISK)
+        kept.append(placed)
 
     single = (placed.where(F.col("_start") & F.col("_end"))
               .select(*key_cols, "_rec", F.regexp_replace("_text", "\r\\z", "").alias("_record")))
@@ -117,7 +131,13 @@ def records(lines: DataFrame, key_cols: list[str]) -> DataFrame:
     recs = single.unionByName(multi)
     text = F.when(F.col("_rec") == 1, F.regexp_replace("_record", "^" + BOM, "")).otherwise(
         F.col("_record"))
-    return recs.select(*key_cols, (F.col("_rec") - 1).alias("row_no"), split_cells(text).alias("cells"))
+    out = recs.select(*key_cols, (F.col("_rec") - 1).alias("row_no"), split_cells(text).alias("cells"))
+    if not staged:
+        return out
+    out = out.checkpoint(eager=True)
+    for df in kept:
+        df.unpersist()
+    return out
 
 
 def split_cells(record: Column) -> Column:

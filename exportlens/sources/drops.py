@@ -27,9 +27,12 @@ ORDERS_NAMES: tuple[str, ...] = ("Orders.csv", "Order.csv")
 KEY_TOKEN = "Id"
 
 
-def drop_records(spark: SparkSession, root: str) -> DataFrame:
-    """All records of all files below ``root``: folder, file_name, row_no (0 = header), cells."""
-    return records(read_lines(spark, root), FILE_KEY)
+def drop_records(spark: SparkSession, root: str, staged: bool = False) -> DataFrame:
+    """All records of all files below ``root``: folder, file_name, row_no (0 = header), cells.
+
+    ``staged`` parses once into the checkpoint folder (see ``csv_text.records``).
+    """
+    return records(read_lines(spark, root), FILE_KEY, staged=staged)
 
 
 def _sql_array(values: Sequence[str]) -> Column:
@@ -49,9 +52,16 @@ def fits_columns(header: Column, columns: Sequence[str]) -> Column:
     return ~has_repeated_name(header) & (F.size(unknown) == 0)
 
 
+def cell_named(cells: Column, header: Column, name: Column | str) -> Column:
+    """The cell under the first header position named ``name``; NULL when the
+    header lacks it or the row is shorter."""
+    pos = F.array_position(header, F.lit(name) if isinstance(name, str) else name).cast("int")
+    return F.when(pos > 0, F.try_element_at(cells, pos))
+
+
 def key_column(header: Column, token: str = KEY_TOKEN) -> Column:
     """First header name containing ``token`` (case counts), NULL if none."""
-    return F.element_at(F.filter(header, lambda n: F.instr(n, token) > 0), 1)
+    return F.try_element_at(F.filter(header, lambda n: F.instr(n, token) > 0), F.lit(1))
 
 
 def file_facts(recs: DataFrame) -> DataFrame:
@@ -85,9 +95,7 @@ def table_rows(recs: DataFrame, facts: DataFrame, columns: Sequence[str],
     """
     data = recs.where(F.col("row_no") > 0)
     joined = data.join(facts.select(*FILE_KEY, "header", *extra), FILE_KEY)
-    projected = [F.try_element_at(F.col("cells"),
-                                  F.array_position(F.col("header"), F.lit(c)).cast("int"))
-                 .alias(c) for c in columns]
+    projected = [cell_named(F.col("cells"), F.col("header"), c).alias(c) for c in columns]
     return joined.select(*FILE_KEY, "row_no", *extra, *projected)
 
 
@@ -124,7 +132,7 @@ def first_available(log: DataFrame, names: Sequence[str], side: str) -> DataFram
     candidates = (log.select("folder", "file_name").where(rank.isNotNull())
                   .groupBy("folder").agg(F.min(rank).alias("_rank")))
     picked = folders.join(candidates, "folder", "left")
-    name_of = F.element_at(_sql_array(names), F.col("_rank"))
+    name_of = F.try_element_at(_sql_array(names), F.col("_rank"))
     return picked.select("folder", F.lit(side).alias("side"),
                          F.when(F.col("_rank").isNotNull(), name_of).alias("file_name"))
 
