@@ -416,3 +416,46 @@ def publish_report(drops: DropSet, database: str, root: str) -> DataFrame:
 
 def fresh_database(prefix: str = "exports") -> str:
     return f"{prefix}_{uuid.uuid4().hex[:12]}"
+
+
+def list_file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files directly in ``folder``, on any Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(path) if st.isFile()]
+
+
+def run_folder(spark: SparkSession, folder: str, database: str, root: str) -> DataFrame:
+    """The whole job for one drop folder, as a scheduled run performs it.
+
+    Locates the customers file and the orders file (failing with every name
+    tried), loads each into an all-text table with the file's own columns by
+    all-or-nothing replace, runs the report over the two tables (failing when
+    no joined, filtered row exists) and publishes the series as
+    ``<database>.report_series``. The input files are only read, so a rerun
+    gives the same result.
+    """
+    from exportlens.sources.drops import locate_first_available
+    from exportlens.sources.csv_text import read_lines
+
+    names = list_file_names(spark, folder)
+    picked = {"customers": locate_first_available(names, CUSTOMERS_NAMES, folder),
+              "orders": locate_first_available(names, ORDERS_NAMES, folder)}
+    lines = read_lines(spark, folder).where(F.col("file_name").isin(*picked.values()))
+    recs = records(lines, FILE_KEY, staged=True)
+    for side, name in picked.items():
+        header_rows = recs.where((F.col("file_name") == name) & (F.col("row_no") == 0)).collect()
+        if not header_rows:
+            raise ValueError(f"No header found in {folder}/{name}; nothing to load.")
+        header = [h or "" for h in header_rows[0]["cells"]]
+        if len(set(header)) < len(header):
+            raise ValueError(f"Header of {folder}/{name} repeats a column name: {header}")
+        data = recs.where((F.col("file_name") == name) & (F.col("row_no") > 0))
+        rows = data.select([cell_named(F.col("cells"), F.array(*[F.lit(h) for h in header]), h).alias(h)
+                            for h in header])
+        sink.load_replace(rows, f"{database}.{side}", f"{root}/{side}")
+    report = order_total_report(spark.table(f"{database}.customers"), spark.table(f"{database}.orders"))
+    return sink.publish(report, f"{database}.report_series", f"{root}/report_series")
