@@ -61,3 +61,9 @@ def test_publish_replaces_whole_table(spark, scratch):
     sink.publish(spark.createDataFrame([(1, "a")], "position int, label string"), t, scratch)
     out = sink.publish(spark.createDataFrame([(2, "b")], "position int, label string"), t, scratch)
     assert bag(out) == [(2, "b")]
+
+
+def test_text_range_predicates_cover_every_row_once():
+    from exportlens.sources.jdbc import text_range_predicates
+    preds = text_range_predicates("Id", ["6", "3"])
+    assert preds == ['"Id" < \'3\'', '"Id" >= \'3\' AND "Id" < \'6\'', '"Id" >= \'6\'', '"Id" IS NULL']
