@@ -67,15 +67,27 @@ def series_from_crosstab(ct: DataFrame, null_label: str = NULL_LABEL,
     read once and no cross join is needed.
     """
     groups = [F.col(f"`{g}`") for g in group_cols]
-    gender_rows = (ct.groupBy(*groups, "gender").agg(F.sum("total").alias("total"))
+    # One rollup gives both levels: per (group, gender) and per group; the
+    # cross-tab is therefore read once.
+    rolled = ct.rollup(*groups, "gender").agg(
+        F.grouping_id().alias("_gid"), F.sum("total").alias("total"),
+        F.sum("pairs").alias("_all_pairs"),
+        F.max(F.col("gender").isNotNull()).alias("_has_gender"),
+        *bucket_columns(F.col("position"), F.col("total")))
+    gender_rows = (rolled.where(F.col("_gid") == 0)
                    .select(*groups, F.lit("gender").alias("dimension"),
                            F.col("gender").alias("_key"),
                            F.lit(None).cast("int").alias("_bpos"), "total",
                            F.lit(None).cast("boolean").alias("_has_gender"),
                            F.lit(None).cast("long").alias("_all_pairs")))
-    wide = ct.groupBy(*groups).agg(F.sum("pairs").alias("_all_pairs"),
-                                   F.max(F.col("gender").isNotNull()).alias("_has_gender"),
-                                   *bucket_columns(F.col("position"), F.col("total")))
+    if group_cols:
+        wide = rolled.where(F.col("_gid") == 1)
+    else:
+        # A global aggregate always yields its one row, even with no kept pair,
+        # so the empty case still reaches the check below.
+        wide = ct.agg(F.sum("pairs").alias("_all_pairs"),
+                      F.max(F.col("gender").isNotNull()).alias("_has_gender"),
+                      *bucket_columns(F.col("position"), F.col("total")))
     age_rows = (stack_buckets(wide, list(group_cols) + ["_all_pairs", "_has_gender"])
                 .select(*groups, F.lit("age_bucket").alias("dimension"),
                         F.col("age_bucket").alias("_key"), F.col("position").alias("_bpos"),
@@ -123,14 +135,16 @@ def report_reconciliation(customers: DataFrame, orders: DataFrame) -> DataFrame:
     direct_row = direct.select(F.col("pairs").alias("kept_pairs"),
                                F.col("total").alias("kept_total"))
     ct = gender_bucket_crosstab(customers, orders)
-    by_gender = ct.groupBy("gender").agg(F.sum("total").alias("t"))
-    gender_row = by_gender.agg(F.sum("t").alias("gender_total"))
-    bucket_row = ct.agg(
-        F.sum(F.when(F.col("position").isNotNull(), F.col("total"))).alias("bucketed_total"),
-        F.sum(F.when(F.col("position").isNull(), F.col("total"))).alias("unbucketed_total"),
-        F.sum("pairs").alias("crosstab_pairs"))
-    merged = (direct_row.unionByName(gender_row, allowMissingColumns=True)
-              .unionByName(bucket_row, allowMissingColumns=True)
+    rolled = ct.rollup("gender").agg(
+        F.grouping_id().alias("_gid"), F.sum("total").alias("_t"), F.sum("pairs").alias("_p"),
+        F.sum(F.when(F.col("position").isNotNull(), F.col("total"))).alias("_b"),
+        F.sum(F.when(F.col("position").isNull(), F.col("total"))).alias("_u"))
+    from_ct = rolled.select(
+        F.when(F.col("_gid") == 0, F.col("_t")).alias("gender_total"),
+        F.when(F.col("_gid") == 1, F.col("_b")).alias("bucketed_total"),
+        F.when(F.col("_gid") == 1, F.col("_u")).alias("unbucketed_total"),
+        F.when(F.col("_gid") == 1, F.col("_p")).alias("crosstab_pairs"))
+    merged = (direct_row.unionByName(from_ct, allowMissingColumns=True)
               .agg(*[F.coalesce(F.sum(c), F.lit(0).cast(t)).alias(c) for c, t in (
                   ("kept_pairs", "bigint"), ("kept_total", "decimal(38,6)"),
                   ("gender_total", "decimal(38,6)"), ("bucketed_total", "decimal(38,6)"),
