@@ -66,12 +66,16 @@ class DropSet:
         """Files given as rows (file_id, folder, file_name, arrived_at, body).
 
         A path delivered more than once is parsed once (redeliveries are
-        identical); every delivery stays in the log.
+        identical); every delivery stays in the log. ``staged`` checkpoints the
+        parse as in :meth:`from_root`.
         """
         one_per_path = files.dropDuplicates(FILE_KEY).select(*FILE_KEY, "body")
         recs = records(body_lines(one_per_path, FILE_KEY), FILE_KEY, staged=staged)
         log = files.select("file_id", *FILE_KEY, "arrived_at")
-        return cls(spark, log, recs)
+        drops = cls(spark, log, recs)
+        if staged:
+            drops.facts = drops.facts.checkpoint(eager=True)
+        return drops
 
 
 def _named(header: str, cells: str, name: str) -> Column:
