@@ -1,7 +1,8 @@
 """One function per job over a folder of loaded tables, each ``(spark, data_dir)``.
 
 ``data_dir`` holds ``customer_export.parquet`` and ``order_export.parquet``,
-the all-text customers and orders tables as loaded from the shop's CSV files.
+the all-text customers and orders tables as loaded from the shop's CSV files,
+and ``export_files.parquet``, the log of delivered files with their text.
 Each function returns a lazy DataFrame; nothing is collected here.
 """
 
@@ -12,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from exportlens.operators.aggregates import sum_by_key as _sum_by_key
 from exportlens.operators.relational import blank_to_null as _blank_to_null
 from exportlens.operators.relational import exclude_status as _exclude_status
-from exportlens.plans import quality, report
-from exportlens.sources.tables import loaded_customers, loaded_orders
+from exportlens.plans import deliveries, quality, report
+from exportlens.sources.tables import (DELIVERIES_TABLE, loaded_customers, loaded_orders,
+                                       read_table)
 
 # Keys with at least this many order rows are salted in joins that output pairs.
 HOT_KEY_ROWS = 1_000_000
@@ -135,3 +137,17 @@ def unparsable_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unbucketed_ages(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.unbucketed_ages(loaded_customers(spark, data_dir))
+
+
+def unparsable_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quality.unparsable_order_dates(loaded_orders(spark, data_dir))
+
+
+def orphan_id_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    c, o = _both(spark, data_dir)
+    return quality.orphan_id_candidates(o, c)
+
+
+def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Arrival delay and redelivery flag for every delivered export file."""
+    return deliveries.late_deliveries(read_table(spark, data_dir, DELIVERIES_TABLE))

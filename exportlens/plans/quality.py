@@ -7,7 +7,7 @@ of repeated rows is combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from exportlens.functions.values import (folded, int_or_null, is_numeral, number_or_default,
@@ -288,3 +288,73 @@ UNBUCKETED_AGES_SQL = """SELECT * FROM (
       OR trunc(TRY_CAST(trim(age, ' ') AS DECIMAL(38,6))) >= 200 THEN 'out_of_range' END AS reason
   FROM customer_export) t
 WHERE reason IS NOT NULL"""
+
+
+def unparsable_order_dates(orders: DataFrame, col: str = "Order_Datetime") -> DataFrame:
+    """Order rows whose date text is present but is no real ``dd/MM/yy`` date.
+
+    Monthly trends put these rows under a NULL month. reason: 'other_format'
+    (a real ``yyyy-MM-dd`` date), 'impossible' (the ``dd/MM/yy`` shape but no
+    such day, such as 31/02/22) or 'unreadable' (anything else, empty text
+    included).
+    """
+    text = _c(col)
+    shape = text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{2}$")
+    iso = text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$") & F.try_to_date(text, "yyyy-MM-dd").isNotNull()
+    real = shape & F.try_to_date(text, "dd/MM/yy").isNotNull()
+    reason = (F.when(real, F.lit(None)).when(iso, F.lit("other_format"))
+              .when(shape, F.lit("impossible")).otherwise(F.lit("unreadable")))
+    return orders.where(text.isNotNull()).withColumn("reason", reason).where(
+        F.col("reason").isNotNull())
+
+
+def normalized_id(c: Column) -> Column:
+    """Id text without outer spaces and leading zeros (a lone zero stays '0')."""
+    t = F.trim(c)
+    stripped = F.regexp_replace(t, "^0+", "")
+    return F.when((stripped == F.lit("")) & (t != F.lit("")), F.lit("0")).otherwise(stripped)
+
+
+def orphan_id_candidates(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Orphan order Ids that match customer Ids once spaces and leading zeros are ignored.
+
+    One row per (orphan Id text, candidate customer Id text): the orphan's
+    order rows and total, so broken links can be repaired before the report
+    drops them. Orphans with no candidate are left out. Both sides are
+    reduced to distinct Ids before the join on the normalised text.
+    """
+    orphans = orphan_orders(orders, customers).where(F.col("Id").isNotNull())
+    _c2, _o2, ck, _ok = report_sides(customers, orders)
+    cust_ids = (customers.select(_c(ck).cast("string").alias("candidate_id"))
+                .where(F.col("candidate_id").isNotNull()).distinct()
+                .withColumn("_norm", normalized_id(F.col("candidate_id"))))
+    return (orphans.withColumn("_norm", normalized_id(F.col("Id")))
+            .join(cust_ids, "_norm")
+            .select("Id", "orders", "total", "candidate_id"))
+
+
+UNPARSABLE_ORDER_DATES_SQL = """SELECT * FROM (
+  SELECT *, CASE
+    WHEN regexp_full_match(Order_Datetime, '[0-9]{2}/[0-9]{2}/[0-9]{2}')
+         AND try_strptime('20' || substr(Order_Datetime, 7, 2) || '-' || substr(Order_Datetime, 4, 2)
+                          || '-' || substr(Order_Datetime, 1, 2), '%Y-%m-%d') IS NOT NULL THEN NULL
+    WHEN regexp_full_match(Order_Datetime, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+         AND try_strptime(Order_Datetime, '%Y-%m-%d') IS NOT NULL THEN 'other_format'
+    WHEN regexp_full_match(Order_Datetime, '[0-9]{2}/[0-9]{2}/[0-9]{2}') THEN 'impossible'
+    ELSE 'unreadable' END AS reason
+  FROM order_export WHERE Order_Datetime IS NOT NULL) t
+WHERE reason IS NOT NULL"""
+
+ORPHAN_ID_CANDIDATES_SQL = f"""WITH orphans AS (
+  SELECT o.Id, count(*) AS orders, CAST(sum({value_sql('o.Order_Total')}) AS DOUBLE) AS total
+  FROM order_export o
+  WHERE o.Id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM customer_export c WHERE c.Id = o.Id)
+  GROUP BY o.Id),
+norm AS (
+  SELECT Id, CASE WHEN regexp_replace(trim(Id, ' '), '^0+', '') = '' AND trim(Id, ' ') <> '' THEN '0'
+                  ELSE regexp_replace(trim(Id, ' '), '^0+', '') END AS n
+  FROM (SELECT DISTINCT Id FROM customer_export WHERE Id IS NOT NULL))
+SELECT o.Id, o.orders, o.total, c.Id AS candidate_id
+FROM orphans o JOIN norm c
+  ON c.n = CASE WHEN regexp_replace(trim(o.Id, ' '), '^0+', '') = '' AND trim(o.Id, ' ') <> '' THEN '0'
+                ELSE regexp_replace(trim(o.Id, ' '), '^0+', '') END"""

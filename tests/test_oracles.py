@@ -3,7 +3,7 @@
 import pytest
 
 from exportlens import jobs
-from exportlens.plans import quality, report
+from exportlens.plans import deliveries, quality, report
 from oracle import assert_same_bag
 
 PAIRS = {
@@ -34,6 +34,9 @@ PAIRS = {
     "duplicate_customer_ids": quality.DUPLICATE_CUSTOMER_IDS_SQL,
     "unparsable_order_totals": quality.UNPARSABLE_ORDER_TOTALS_SQL,
     "unbucketed_ages": quality.UNBUCKETED_AGES_SQL,
+    "unparsable_order_dates": quality.UNPARSABLE_ORDER_DATES_SQL,
+    "orphan_id_candidates": quality.ORPHAN_ID_CANDIDATES_SQL,
+    "late_deliveries": deliveries.LATE_DELIVERIES_SQL,
 }
 
 
