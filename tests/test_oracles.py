@@ -45,3 +45,11 @@ PAIRS = {
 def test_job_matches_reference_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     assert_same_bag(getattr(jobs, name)(spark, data_dir), data_dir, PAIRS[name])
+
+
+def test_salted_pair_rows_match_reference(spark, data_root):
+    data_dir = f"{data_root}/sf0.001"
+    c = spark.read.parquet(f"{data_dir}/customer_export.parquet")
+    o = spark.read.parquet(f"{data_dir}/order_export.parquet")
+    salted = report.kept_pair_rows(c, o, hot_rows=25, keep_status=True, kept_only=False)
+    assert_same_bag(salted, data_dir, report.JOIN_INNER_SQL)

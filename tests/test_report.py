@@ -88,3 +88,14 @@ def test_salted_join_equals_plain_join(spark):
     salted = sorted(rows(salted_inner_join(left, right, "k", "k2", hot_rows=16)
                          .select("k", "v", "w")))
     assert salted == plain and len(plain) == 2 * 200 + 2
+
+
+def test_chart_series_and_bucket_operators(spark, tables):
+    from exportlens.operators.aggregates import any_non_null, chart_series, sum_by_bucket, sum_by_key
+    c, o = tables
+    flags = any_non_null(c.withColumn("empty", F.lit(None).cast("string")), ["gender", "empty", "absent"])
+    assert rows(flags) == [(True, False, False)]
+    totals = sum_by_key(o, "Id", "Order_Total")
+    series = rows(chart_series(totals, "Id", "total", "Id").orderBy("position"))
+    assert [r[2] for r in series] == ["1", "10", "2", "3", "4", "5", "6", "7", "nan"]
+    assert rows(sum_by_bucket(c.join(o, "Id"), "age", "Order_Total"))[0] == ("<18", 1, 9.5)
