@@ -3,7 +3,7 @@
 A :class:`DropSet` is one landing root plus its delivery log. Every job here
 answers for all folders in one Spark plan: per-folder choices (which file,
 which key, which status) become columns and grouping keys, not a loop on the
-driver. Loads that must end in one table state (a replace per folder) compute
+driver program. Loads that must end in one table state (a replace per folder) compute
 every folder's outcome in the same pass and then publish the final version
 once, all-or-nothing.
 """

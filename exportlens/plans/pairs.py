@@ -83,7 +83,7 @@ def pair_totals(customers: DataFrame, orders: DataFrame,
     return j.groupBy(*[F.col(f"`{d}`") for d in dims]).agg(*aggs)
 
 
-# DuckDB counterparts of the Column expressions, used by the reference SQL that
+# DuckDB counterparts of the Column expressions, used by the cross-check SQL that
 # tests compare each query against. They restate the rules in plain SQL.
 _NUMERAL_RE = "[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?"
 

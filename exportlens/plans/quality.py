@@ -188,7 +188,7 @@ def unbucketed_ages(customers: DataFrame, col: str = "age") -> DataFrame:
     return customers.withColumn("reason", reason).where(F.col("reason").isNotNull())
 
 
-# Reference SQL (DuckDB, tables as views under their own names) stating what
+# Cross-check SQL (DuckDB, tables as views under their own names) stating what
 # each view above returns.
 
 BLANK_TO_NULL_SQL = """SELECT nullif(Id, '') AS Id, nullif(Order_Datetime, '') AS Order_Datetime,

@@ -292,7 +292,7 @@ def customer_order_rows(customers: DataFrame, orders: DataFrame,
 
 
 
-# Reference SQL (DuckDB, tables as views under their own names) stating what
+# Cross-check SQL (DuckDB, tables as views under their own names) stating what
 # each query above returns, computed at row level without the pre-aggregation.
 
 ORDER_TOTAL_BY_GENDER_AND_AGE_BUCKET_SQL = f"""WITH {KEPT_PAIRS_CTE}

@@ -1,10 +1,10 @@
-"""Every table job equals its reference SQL, run by DuckDB over the same Parquet files."""
+"""Every table job equals its cross-check SQL, run by DuckDB over the same Parquet files."""
 
 import pytest
 
 from exportlens import jobs
 from exportlens.plans import deliveries, quality, report
-from oracle import assert_same_bag
+from duckdb_check import assert_same_bag
 
 PAIRS = {
     "order_total_report": report.ORDER_TOTAL_REPORT_SQL,
@@ -42,12 +42,12 @@ PAIRS = {
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(PAIRS))
-def test_job_matches_reference_sql(spark, data_root, folder, name):
+def test_job_matches_cross_check_sql(spark, data_root, folder, name):
     data_dir = f"{data_root}/{folder}"
     assert_same_bag(getattr(jobs, name)(spark, data_dir), data_dir, PAIRS[name])
 
 
-def test_salted_pair_rows_match_reference(spark, data_root):
+def test_salted_pair_rows_match_cross_check(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     c = spark.read.parquet(f"{data_dir}/customer_export.parquet")
     o = spark.read.parquet(f"{data_dir}/order_export.parquet")
