@@ -177,6 +177,32 @@ def distinct_customers_by_gender(customers: DataFrame, orders: DataFrame,
                                         F.sum("pairs").alias("pairs"))
 
 
+def weighted_cumulative(hist: DataFrame, group: str, value: str, weight: str,
+                        parts: int | None = None) -> DataFrame:
+    """Adds ``_cum`` (weight of rows with a value at or below this one in the
+    group) and ``_n`` (the group's total weight) to a weighted histogram.
+
+    The histogram is range-partitioned on (group, value), so a large group is
+    spread over many tasks. Each task sums within its slice; one small row per
+    (slice, group) gives the offsets of earlier slices, which are joined back.
+    """
+    parts = parts or int(hist.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (hist.repartitionByRange(parts, group, value)
+              .withColumn("_slice", F.spark_partition_id()))
+    in_slice = Window.partitionBy("_slice", group)
+    ranged = (ranged.withColumn("_lcum", F.sum(weight).over(
+                  in_slice.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)))
+              .withColumn("_stot", F.sum(weight).over(in_slice)))
+    slices = ranged.select("_slice", group, "_stot").distinct()
+    earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    slices = (slices.withColumn("_off", F.coalesce(F.sum("_stot").over(earlier), F.lit(0)))
+              .withColumn("_n", F.sum("_stot").over(Window.partitionBy(group)))
+              .drop("_stot"))
+    return (ranged.join(slices, ["_slice", group])
+            .withColumn("_cum", F.col("_off") + F.col("_lcum"))
+            .drop("_slice", "_lcum", "_stot", "_off"))
+
+
 def order_total_quantiles_by_age_bucket(customers: DataFrame, orders: DataFrame,
                                         quantiles=(0.5, 0.9)) -> DataFrame:
     """Pairs and order-value quantiles per age bucket, five rows.
@@ -185,18 +211,14 @@ def order_total_quantiles_by_age_bucket(customers: DataFrame, orders: DataFrame,
     orders reduce to (Id, value) -> n, customers to (Id, bucket) -> m, and the
     join yields a weighted histogram per bucket. The q-quantile is the smallest
     value whose cumulative weight reaches q of the bucket's pairs (exact, so
-    within any allowed error). The running sum is a window per bucket over
-    distinct values only. Empty buckets give NULL quantiles and 0 pairs.
+    within any allowed error); cumulative weights come from
+    :func:`weighted_cumulative`. Empty buckets give NULL quantiles and 0 pairs.
     """
-    _c, _o, ck, ok = report_sides(customers, orders)
-    label, pos = age_dims(column_or_null(customers, "age"))
+    _label, pos = age_dims(column_or_null(customers, "age"))
     hist = pair_totals(customers, orders, {"position": pos},
                        {"_value": number_or_default(column_or_null(orders, ORDER_TOTAL))},
                        with_total=False).where(F.col("position").isNotNull())
-    per_bucket = Window.partitionBy("position")
-    running = per_bucket.orderBy("_value").rowsBetween(Window.unboundedPreceding, 0)
-    cum = (hist.withColumn("_cum", F.sum("pairs").over(running))
-           .withColumn("_n", F.sum("pairs").over(per_bucket)))
+    cum = weighted_cumulative(hist, "position", "_value", "pairs")
     scale = 1000
     q_cols = []
     for i, q in enumerate(quantiles):
