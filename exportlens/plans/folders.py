@@ -348,6 +348,15 @@ def export_date(folder: Column) -> Column:
     return F.to_date(F.regexp_extract(folder, EXPORT_DATE_REGEX, 1), "yyyy-MM-dd")
 
 
+def accepted_rows(drops: DropSet, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Rows of every file among ``names`` whose header fits ``columns``, each path once.
+
+    Output: folder, file_name, row_no and ``columns``.
+    """
+    accepted = _accepted(drops, names, columns)
+    return table_rows(drops.recs.join(accepted, FILE_KEY, "left_semi"), drops.facts, columns)
+
+
 def daily_tables(drops: DropSet) -> tuple[DataFrame, DataFrame]:
     """Each export date's customers (every accepted 'Customers.csv', each path once)
     and orders (each folder's chosen orders file when accepted), keyed by export_date."""
