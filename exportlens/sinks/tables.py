@@ -137,8 +137,11 @@ def overwrite_partitions(df: DataFrame, table: str, root: str, partition_by: Seq
     typed = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     ensure_table(spark, table, df.columns, root, partition_by, typed)
     cols = table_columns(spark, table)
-    (df.select([F.col(f"`{c}`") for c in cols]).write
-     .option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True))
+    # One writer per partition value: otherwise every task writes a file into
+    # every partition it holds rows for.
+    out = df.select([F.col(f"`{c}`") for c in cols]).repartition(
+        *[F.col(f"`{p}`") for p in partition_by])
+    out.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
 
 
 def upsert_latest(incoming: DataFrame, table: str, root: str, key: str,
