@@ -49,6 +49,28 @@ class DropSet:
     def __post_init__(self) -> None:
         self.facts = file_facts(self.recs)
 
+    @classmethod
+    def from_stage(cls, spark: SparkSession, root: str, log: DataFrame,
+                   stage_dir: str) -> "DropSet":
+        """Files below ``root``, parsed once per state of the folder.
+
+        The state is a digest of every file's path, size and modification
+        time. Its parsed records and per-file facts are written as Parquet
+        below ``stage_dir``, with a marker written last; later jobs over the
+        same state read them instead of parsing again. Any new, changed or
+        removed file gives a new state, which is parsed afresh.
+        """
+        state = folder_state(spark, root)
+        base = f"{stage_dir.rstrip('/')}/{state}"
+        if not _path_exists(spark, f"{base}/_COMPLETE"):
+            fresh = cls.from_root(spark, root, log, staged=True)
+            fresh.recs.write.mode("overwrite").parquet(f"{base}/records")
+            fresh.facts.write.mode("overwrite").parquet(f"{base}/facts")
+            _touch(spark, f"{base}/_COMPLETE")
+        drops = cls(spark, log, spark.read.parquet(f"{base}/records"))
+        drops.facts = spark.read.parquet(f"{base}/facts")
+        return drops
+
     @classmethod
     def from_root(cls, spark: SparkSession, root: str, log: DataFrame,
                   staged: bool = True) -> "DropSet":
@@ -78,6 +100,39 @@ class DropSet:
         return drops
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def _path_exists(spark: SparkSession, path: str) -> bool:
+    p, fs = _hadoop_path(spark, path)
+    return fs.exists(p)
+
+
+def _touch(spark: SparkSession, path: str) -> None:
+    p, fs = _hadoop_path(spark, path)
+    fs.create(p, True).close()
+
+
+def folder_state(spark: SparkSession, root: str) -> str:
+    """Digest of every file below ``root``: path, size and modification time.
+
+    Computed by Spark over the file listing (the binary-file source with its
+    content column unread), so no file is opened and the driver receives one
+    row.
+    """
+    files = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(root)
+             .select("path", "length", "modificationTime"))
+    row = files.agg(F.count(F.lit(1)).alias("n"),
+                    F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)"))
+                     .alias("h"),
+                    F.sum(F.hash("path", "length", "modificationTime").cast("decimal(38,0)"))
+                     .alias("g")).first()
+    return f"{row['n']}-{row['h']}-{row['g']}".replace("-", "x")
+
+
 def _named(header: str, cells: str, name: str) -> Column:
     """The cell under header ``name`` (first occurrence), NULL when absent."""
     return cell_named(F.col(cells), F.col(header), name)

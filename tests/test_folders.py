@@ -77,3 +77,18 @@ def test_run_folder_twice_gives_same_series(spark, scratch, drops):
     again = sorted(tuple(r) for r in folders.run_folder(spark, folder, db, f"{scratch}/w").collect())
     assert first == again == [("gender", 1, "Female", 10.0), ("gender", 2, "Male", 5.0)]
     assert os.path.exists(os.path.join(folder, "Orders.csv"))
+
+
+def test_staged_parse_follows_folder_changes(spark, scratch, drops):
+    import tempfile
+    stage = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    first = folders.DropSet.from_stage(spark, scratch, drops.log, stage)
+    n_first = first.recs.count()
+    again = folders.DropSet.from_stage(spark, scratch, drops.log, stage)
+    assert again.recs.count() == n_first and len(os.listdir(stage)) == 1
+    extra = os.path.join(scratch, "exports/2021-09-10/run-6/Customers.csv")
+    os.makedirs(os.path.dirname(extra))
+    with open(extra, "w", encoding="utf-8") as f:
+        f.write(f"{C_HEAD}\n8,H,x,30,Male,,,h@x.test\n")
+    changed = folders.DropSet.from_stage(spark, scratch, drops.log, stage)
+    assert changed.recs.count() == n_first + 2 and len(os.listdir(stage)) == 2
