@@ -45,14 +45,6 @@ def exclude_status(df: DataFrame, col: str = "Order_Status", value: str = CANCEL
     return df.filter(not_status(F.col(f"`{col}`"), value))
 
 
-def fail_when(condition: Column, message: str) -> Column:
-    """A column that raises ``message`` on rows where ``condition`` holds, else NULL.
-
-    Lets a lazy plan carry a data check without running an extra job.
-    """
-    return F.when(condition, F.raise_error(F.lit(message)))
-
-
 def require_rows(df: DataFrame, message: str) -> DataFrame:
     """Eager check: raise when ``df`` has no row (one short job), else return it."""
     if df.isEmpty():

@@ -10,7 +10,6 @@ once, all-or-nothing.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -482,10 +481,6 @@ def publish_report(drops: DropSet, database: str, root: str) -> DataFrame:
     return sink.publish(csv_to_report(drops), f"{database}.report_series", f"{root}/report_series")
 
 
-def fresh_database(prefix: str = "exports") -> str:
-    return f"{prefix}_{uuid.uuid4().hex[:12]}"
-
-
 def list_file_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files directly in ``folder``, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm

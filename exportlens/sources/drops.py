@@ -114,11 +114,6 @@ def cells_long(recs: DataFrame, facts: DataFrame) -> DataFrame:
                             .alias("value"))
 
 
-def distinct_files(log: DataFrame) -> DataFrame:
-    """Delivered (folder, file_name) pairs, each once."""
-    return log.select(*FILE_KEY).distinct()
-
-
 def first_available(log: DataFrame, names: Sequence[str], side: str) -> DataFrame:
     """Per folder of the log, the first of ``names`` (in order, case counts) delivered.
 

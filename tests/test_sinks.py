@@ -67,3 +67,8 @@ def test_text_range_predicates_cover_every_row_once():
     from exportlens.sources.jdbc import text_range_predicates
     preds = text_range_predicates("Id", ["6", "3"])
     assert preds == ['"Id" < \'3\'', '"Id" >= \'3\' AND "Id" < \'6\'', '"Id" >= \'6\'', '"Id" IS NULL']
+
+
+def test_text_column_types_keep_every_column_nullable_text():
+    from exportlens.sinks.jdbc import text_column_types
+    assert text_column_types(["Id", "Items"], 100) == '"Id" VARCHAR(100), "Items" VARCHAR(100)'
