@@ -45,8 +45,8 @@ def join_inner(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                hot_rows: int | None = None, max_hot_keys: int = 10_000) -> DataFrame:
     """Inner equi-join on exact text keys; duplicates on both sides multiply.
 
-    With ``hot_rows`` set, keys holding at least that many rows on the right
-    are salted (see :func:`salted_inner_join`). Without it, adaptive execution
+    With ``hot_rows`` set, keys holding at least that many rows on either
+    side are salted (see :func:`salted_inner_join`). Without it, adaptive execution
     picks broadcast or sort-merge and splits skewed partitions itself.
     """
     if hot_rows is not None:
@@ -54,40 +54,54 @@ def join_inner(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     return left.join(right, _text(left, left_key) == _text(right, right_key), "inner")
 
 
+def _heavy_keys(df: DataFrame, key, side: str, hot_rows: int, max_hot_keys: int) -> DataFrame:
+    return (df.select(key.alias("_hot_key")).where(F.col("_hot_key").isNotNull())
+            .groupBy("_hot_key").count()
+            .where(F.col("count") >= F.lit(hot_rows))
+            .orderBy(F.col("count").desc()).limit(max_hot_keys)
+            .select("_hot_key", F.lit(side).alias("_side"), "count"))
+
+
+def _salted_side(df: DataFrame, key, hot: DataFrame, side: str, prefix: str) -> DataFrame:
+    """Adds ``{prefix}_key`` and ``{prefix}_salt``. On the side split for a hot
+    key each row gets one salt (round-robin by its position in the input
+    partition); on the other side each row is repeated once per salt."""
+    salts = F.coalesce(F.col("_salts"), F.lit(1)).cast("long")
+    split = F.coalesce(F.col("_split") == F.lit(side), F.lit(False))
+    salt = F.explode(F.when(split, F.array(F.pmod(F.monotonically_increasing_id(), salts)))
+                     .otherwise(F.sequence(F.lit(0).cast("long"), salts - 1)))
+    return (df.withColumn(f"{prefix}_key", key)
+            .join(hot, F.col(f"{prefix}_key") == hot["_hot_key"], "left")
+            .withColumn(f"{prefix}_salt", salt)
+            .drop("_hot_key", "_salts", "_split"))
+
+
 def salted_inner_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
                       hot_rows: int = 1_000_000, max_hot_keys: int = 10_000) -> DataFrame:
-    """Inner join that spreads each hot key of ``right`` over several tasks.
-
-    A key with ``n >= hot_rows`` rows on the right gets ``ceil(n / hot_rows)``
-    salts: its right rows are dealt round-robin over the salts and its left
-    rows are repeated once per salt, so each (key, salt) task sees about
-    ``hot_rows`` right rows. Other keys join normally with salt 0. The hot-key
-    table is cut to the ``max_hot_keys`` heaviest keys, which bounds the
-    broadcast; keys beyond it still join exactly, only unsalted. The salt comes
-    from the row's position in its input partition, which a re-run of the same
-    scan reproduces, so lost tasks recompute the same rows.
+    """Inner join that spreads every hot key over several tasks.
+
+    A key holding ``n >= hot_rows`` rows on either side (a shared guest
+    account, a block of copies of one row) gets ``ceil(n / hot_rows)`` salts.
+    The side where the key is heavier is split: its rows are dealt round-robin
+    over the salts; the other side's rows for that key are repeated once per
+    salt. Each (key, salt) task then sees about ``hot_rows`` rows of the split
+    side. Other keys join normally with salt 0. Each side's hot-key list is
+    cut to its ``max_hot_keys`` heaviest keys, which bounds the broadcast;
+    keys beyond it still join exactly, only unsalted. The salt comes from the
+    row's position in its input partition, which a re-run of the same scan
+    reproduces, so lost tasks recompute the same rows.
     """
     lk, rk = _text(left, left_key), _text(right, right_key)
-    hot = (right.select(rk.alias("_hot_key")).where(F.col("_hot_key").isNotNull())
-           .groupBy("_hot_key").count()
-           .where(F.col("count") >= F.lit(hot_rows))
-           .orderBy(F.col("count").desc()).limit(max_hot_keys)
-           .select("_hot_key", F.ceil(F.col("count") / F.lit(hot_rows)).cast("int").alias("_salts")))
-    hot = F.broadcast(hot)
-
-    r = (right.withColumn("_join_key", rk)
-         .join(hot, F.col("_join_key") == hot["_hot_key"], "left")
-         .withColumn("_salt", F.pmod(F.monotonically_increasing_id(),
-                                     F.coalesce(F.col("_salts"), F.lit(1)).cast("long")))
-         .drop("_hot_key", "_salts"))
-    lft = (left.withColumn("_join_key_l", lk)
-           .join(hot, F.col("_join_key_l") == hot["_hot_key"], "left")
-           .withColumn("_salt_l", F.explode(F.sequence(
-               F.lit(0).cast("long"), F.coalesce(F.col("_salts"), F.lit(1)).cast("long") - 1)))
-           .drop("_hot_key", "_salts"))
-    joined = lft.join(r, (F.col("_join_key_l") == F.col("_join_key"))
-                      & (F.col("_salt_l") == F.col("_salt")), "inner")
-    return joined.drop("_join_key_l", "_salt_l", "_join_key", "_salt")
+    heavy = (_heavy_keys(left, lk, "left", hot_rows, max_hot_keys)
+             .unionByName(_heavy_keys(right, rk, "right", hot_rows, max_hot_keys)))
+    hot = F.broadcast(heavy.groupBy("_hot_key").agg(
+        F.max_by("_side", "count").alias("_split"),
+        F.ceil(F.max("count") / F.lit(hot_rows)).cast("int").alias("_salts")))
+    lft = _salted_side(left, lk, hot, "left", "_l")
+    rgt = _salted_side(right, rk, hot, "right", "_r")
+    joined = lft.join(rgt, (F.col("_l_key") == F.col("_r_key"))
+                      & (F.col("_l_salt") == F.col("_r_salt")), "inner")
+    return joined.drop("_l_key", "_l_salt", "_r_key", "_r_salt")
 
 
 def join_detected_key(left: DataFrame, right: DataFrame, token: str = "Id",

@@ -99,3 +99,13 @@ def test_chart_series_and_bucket_operators(spark, tables):
     series = rows(chart_series(totals, "Id", "total", "Id").orderBy("position"))
     assert [r[2] for r in series] == ["1", "10", "2", "3", "4", "5", "6", "7", "nan"]
     assert rows(sum_by_bucket(c.join(o, "Id"), "age", "Order_Total"))[0] == ("<18", 1, 9.5)
+
+
+def test_salted_join_splits_a_hot_left_side(spark):
+    # made-up copies: one customer row repeated many times, a few orders for it
+    left = spark.createDataFrame([("9", "copy")] * 120 + [("1", "a")], "k string, v string")
+    right = spark.createDataFrame([("9", 1), ("9", 2), ("1", 3), ("2", 4)], "k2 string, w int")
+    plain = sorted(rows(join_inner(left, right, "k", "k2").select("k", "v", "w")))
+    salted = salted_inner_join(left, right, "k", "k2", hot_rows=16)
+    assert sorted(rows(salted.select("k", "v", "w"))) == plain and len(plain) == 241
+    assert salted.select("k").distinct().count() == 2
