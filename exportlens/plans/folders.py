@@ -435,31 +435,27 @@ def daily_series(custs: DataFrame, ords: DataFrame) -> DataFrame:
     return series_from_crosstab(ct, group_cols=["export_date"], fail_empty=False)
 
 
-def daily_folder_ingest(drops: DropSet, database: str, root: str,
-                        dates: Sequence[str] | None = None) -> DataFrame:
+def daily_folder_ingest(drops: DropSet, root: str, dates: Sequence[str] | None = None) -> DataFrame:
     """Load each export date's files and its series into history tables keyed by date.
 
-    Dates are written with dynamic partition overwrite, so rerunning a date
-    (``dates``) replaces only that date's rows. Returns the series history.
+    The history tables (``customers_by_date``, ``orders_by_date`` and
+    ``series_by_date`` below ``root``) are partitioned by export date and
+    written with dynamic partition overwrite, so rerunning some ``dates``
+    replaces only those dates' rows. Returns the series history.
     """
     custs, ords = daily_tables(drops)
     if dates is not None:
         wanted = [F.to_date(F.lit(d)) for d in dates]
         custs = custs.where(F.col("export_date").isin(*wanted))
         ords = ords.where(F.col("export_date").isin(*wanted))
-    series = daily_series(custs, ords)
     sink.overwrite_partitions(custs.select(*CUSTOMER_COLUMNS, "folder", "export_date"),
-                              f"{database}.customers_by_date", f"{root}/customers_by_date",
-                              ["export_date"])
+                              f"{root}/customers_by_date", ["export_date"])
     sink.overwrite_partitions(ords.select(*ORDER_COLUMNS, "folder", "export_date"),
-                              f"{database}.orders_by_date", f"{root}/orders_by_date",
-                              ["export_date"])
-    sink.overwrite_partitions(series.select("dimension", "position", "label", "total",
-                                            "export_date"),
-                              f"{database}.series_by_date", f"{root}/series_by_date",
-                              ["export_date"])
-    return (drops.spark.table(f"{database}.series_by_date")
-            .select("export_date", "dimension", "position", "label", "total"))
+                              f"{root}/orders_by_date", ["export_date"])
+    history = sink.overwrite_partitions(
+        daily_series(custs, ords).select("dimension", "position", "label", "total", "export_date"),
+        f"{root}/series_by_date", ["export_date"])
+    return history.select("export_date", "dimension", "position", "label", "total")
 
 
 def report_over_appended_history(drops: DropSet, database: str, root: str) -> DataFrame:

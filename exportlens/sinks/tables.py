@@ -131,17 +131,19 @@ def publish(df: DataFrame, table: str, root: str, partition_by: Sequence[str] =
     return spark.table(table)
 
 
-def overwrite_partitions(df: DataFrame, table: str, root: str, partition_by: Sequence[str]) -> None:
-    """Replace only the partitions present in ``df`` (other keys keep their rows)."""
-    spark = df.sparkSession
-    typed = {f.name: f.dataType.simpleString() for f in df.schema.fields}
-    ensure_table(spark, table, df.columns, root, partition_by, typed)
-    cols = table_columns(spark, table)
-    # One writer per partition value: otherwise every task writes a file into
-    # every partition it holds rows for.
-    out = df.select([F.col(f"`{c}`") for c in cols]).repartition(
-        *[F.col(f"`{p}`") for p in partition_by])
-    out.write.option("partitionOverwriteMode", "dynamic").insertInto(table, overwrite=True)
+def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    """Replace only the partitions present in ``df`` of the table stored at ``path``.
+
+    A history table keyed by, say, export date: rerunning some dates rewrites
+    those dates' folders and leaves every other date as it was (dynamic
+    partition overwrite, set on this write only). Rows are grouped by key
+    first so each partition folder is written by one task. Returns the whole
+    table as stored.
+    """
+    out = df.repartition(*[F.col(f"`{p}`") for p in partition_by])
+    (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*partition_by).parquet(path))
+    return df.sparkSession.read.parquet(path)
 
 
 def upsert_latest(incoming: DataFrame, table: str, root: str, key: str,
