@@ -14,11 +14,13 @@ from exportlens.operators.aggregates import sum_by_key as _sum_by_key
 from exportlens.operators.relational import blank_to_null as _blank_to_null
 from exportlens.operators.relational import exclude_status as _exclude_status
 from exportlens.plans import deliveries, quality, report
+from exportlens.sinks.tables import publish
 from exportlens.sources.tables import (DELIVERIES_TABLE, loaded_customers, loaded_orders,
                                        read_table)
 
 # Keys with at least this many order rows are salted in joins that output pairs.
 HOT_KEY_ROWS = 1_000_000
+QUARANTINE_TOTALS = "quarantine.unparsable_order_totals"
 
 
 def _both(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -132,7 +134,11 @@ def duplicate_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unparsable_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.unparsable_order_totals(loaded_orders(spark, data_dir))
+    """Quarantine of order rows with unreadable totals, published as the catalog
+    table ``quarantine.unparsable_order_totals`` in the session's warehouse."""
+    rows = quality.unparsable_order_totals(loaded_orders(spark, data_dir))
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    return publish(rows, QUARANTINE_TOTALS, f"{warehouse}/quarantine/unparsable_order_totals")
 
 
 def unbucketed_ages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,8 @@ if TESTS not in sys.path:
 def spark():
     from exportlens.session import build_session
     scratch = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    session = build_session("local[*]", 8, checkpoint_dir=f"{scratch}/checkpoints")
+    session = build_session("local[*]", 8, checkpoint_dir=f"{scratch}/checkpoints",
+                            extra={"spark.sql.warehouse.dir": f"{scratch}/warehouse"})
     yield session
     session.stop()
 
