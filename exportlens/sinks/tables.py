@@ -76,6 +76,26 @@ def load_append(df: DataFrame, table: str, root: str) -> LoadResult:
     return LoadResult(table, rows, "loaded" if rows else "empty")
 
 
+def load_counted(df: DataFrame, table: str, root: str, mode: str = "replace",
+                 on_error: str = "raise") -> LoadResult:
+    """Load by ``mode`` ('append' or 'replace') and report (table, rows loaded, status).
+
+    Status is 'loaded', 'empty' (nothing to write; a replace keeps the old
+    rows) or, with ``on_error="report"``, 'failed' with 0 rows instead of an
+    exception. The count comes from the write itself.
+    """
+    if mode not in ("append", "replace"):
+        raise ValueError(f"mode must be 'append' or 'replace', not {mode!r}")
+    if mode == "replace":
+        return load_replace(df, table, root, on_error=on_error)
+    try:
+        return load_append(df, table, root)
+    except Exception:
+        if on_error == "report":
+            return LoadResult(table, 0, "failed")
+        raise
+
+
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)

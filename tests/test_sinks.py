@@ -72,3 +72,13 @@ def test_text_range_predicates_cover_every_row_once():
 def test_text_column_types_keep_every_column_nullable_text():
     from exportlens.sinks.jdbc import text_column_types
     assert text_column_types(["Id", "Items"], 100) == '"Id" VARCHAR(100), "Items" VARCHAR(100)'
+
+
+def test_load_counted_reports_instead_of_raising(spark, scratch):
+    t = f"{db()}.orders"
+    good = spark.createDataFrame([("1", "x")], "Id string, Status string")
+    assert sink.load_counted(good, t, scratch, mode="append") == sink.LoadResult(t, 1, "loaded")
+    unknown = spark.createDataFrame([("2", "y")], "Id string, Notes string")
+    assert sink.load_counted(unknown, t, scratch, mode="append", on_error="report").status == "failed"
+    assert sink.load_counted(good.limit(0), t, scratch, mode="replace").status == "empty"
+    assert bag(spark.table(t)) == [("1", "x")]
