@@ -80,5 +80,6 @@ def test_load_counted_reports_instead_of_raising(spark, scratch):
     assert sink.load_counted(good, t, scratch, mode="append") == sink.LoadResult(t, 1, "loaded")
     unknown = spark.createDataFrame([("2", "y")], "Id string, Notes string")
     assert sink.load_counted(unknown, t, scratch, mode="append", on_error="report").status == "failed"
-    assert sink.load_counted(good.limit(0), t, scratch, mode="replace").status == "empty"
+    empty = spark.createDataFrame([], "Id string, Status string")
+    assert sink.load_counted(empty, t, scratch, mode="replace").status == "empty"
     assert bag(spark.table(t)) == [("1", "x")]
