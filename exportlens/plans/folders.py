@@ -3,9 +3,10 @@
 A :class:`DropSet` is one landing root plus its delivery log. Every job here
 answers for all folders in one Spark plan: per-folder choices (which file,
 which key, which status) become columns and grouping keys, not a loop on the
-driver program. Loads that must end in one table state (a replace per folder) compute
-every folder's outcome in the same pass and then publish the final version
-once, all-or-nothing.
+driver program. Loads that must end in one table state (a replace per
+folder) compute every folder's outcome in the same pass and then publish the
+final version once, all-or-nothing. The staged records of a DropSet are the
+loaded all-text rows of every file: each file's cells under its own header.
 """
 
 from __future__ import annotations
@@ -22,9 +23,8 @@ from exportlens.plans.report import order_total_report, series_from_crosstab
 from exportlens.sinks import tables as sink
 from exportlens.sources.csv_text import body_lines, records
 from exportlens.sources.drops import (CUSTOMERS_NAMES, FILE_KEY, ORDERS_NAMES, cell_named,
-                                      cells_long,
-                                      drop_records, file_facts, first_available, fits_columns,
-                                      table_rows)
+                                      cells_long, drop_records, file_facts, first_available,
+                                      fits_columns, table_rows)
 from exportlens.sources.tables import CUSTOMER_COLUMNS, ORDER_COLUMNS
 
 EXPORT_DATE_REGEX = r"([0-9]{4}-[0-9]{2}-[0-9]{2})"
@@ -36,7 +36,8 @@ class DropSet:
 
     ``log`` has one row per delivery: file_id, folder, file_name, arrived_at.
     ``recs`` holds every file's records (folder, file_name, row_no, cells).
-    Build it with :meth:`from_root` (files in drop folders) or
+    Build it with :meth:`from_stage` (files in drop folders, parsed once per
+    folder state), :meth:`from_root` (parsed for this job only) or
     :meth:`from_bodies` (files held as text, such as a stream of arrivals).
     """
 
