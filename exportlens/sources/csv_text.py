@@ -48,8 +48,8 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_idx")))
     root_path = root.split("://", 1)[-1].rstrip("/")
-    rel = F.url_decode(F.regexp_extract(F.col("_path"), r"^.*?" + _regex_escape(root_path)
-                                        + r"/(.*)$", 1))
+    rel = F.regexp_extract(F.url_decode(F.col("_path")), r"^.*?" + _regex_escape(root_path)
+                           + r"/(.*)$", 1)
     return raw.select(
         F.regexp_extract(rel, r"^(.*)/[^/]*$", 1).alias("folder"),
         F.regexp_extract(rel, r"([^/]*)$", 1).alias("file_name"),

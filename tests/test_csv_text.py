@@ -83,3 +83,11 @@ def test_file_facts(spark, scratch):
     assert "Customers.csv2" not in facts
     assert facts["Customers.csv1"].header[0] == "Id"
     assert F is not None
+
+
+def test_roots_with_spaces_keep_folder_names(spark, scratch):
+    import os
+    root = os.path.join(scratch, "drop zone")
+    write_files(root)
+    folders = {r.folder for r in read_lines(spark, root).select("folder").distinct().collect()}
+    assert folders == {"exports/2021-09-07/run-1", "exports/2021-09-08/run-2"}
