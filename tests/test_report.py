@@ -109,3 +109,20 @@ def test_salted_join_splits_a_hot_left_side(spark):
     salted = salted_inner_join(left, right, "k", "k2", hot_rows=16)
     assert sorted(rows(salted.select("k", "v", "w"))) == plain and len(plain) == 241
     assert salted.select("k").distinct().count() == 2
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    c = spark.read.parquet(f"{data_root}/odd/customer_export.parquet")
+    o = spark.read.parquet(f"{data_root}/odd/order_export.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts, shuffle in ((1, "1"), (7, "3"), (16, "8")):
+            spark.conf.set("spark.sql.shuffle.partitions", shuffle)
+            cc, oo = c.repartition(parts), o.repartition(parts)
+            results.append((sorted(rows(report.order_total_by_gender_and_age_bucket(cc, oo)),
+                                   key=str),
+                            rows(report.order_total_report(cc, oo).orderBy("position"))))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert results[0] == results[1] == results[2]
