@@ -14,6 +14,7 @@ from exportlens.operators.aggregates import sum_by_key as _sum_by_key
 from exportlens.operators.relational import blank_to_null as _blank_to_null
 from exportlens.operators.relational import exclude_status as _exclude_status
 from exportlens.plans import deliveries, quality, report
+from exportlens.session import table_root
 from exportlens.sinks.tables import publish
 from exportlens.sources.tables import (DELIVERIES_TABLE, loaded_customers, loaded_orders,
                                        read_table)
@@ -135,10 +136,10 @@ def duplicate_customer_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unparsable_order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine of order rows with unreadable totals, published as the catalog
-    table ``quarantine.unparsable_order_totals`` in the session's warehouse."""
+    table ``quarantine.unparsable_order_totals`` (see ``session.table_root``)."""
     rows = quality.unparsable_order_totals(loaded_orders(spark, data_dir))
-    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
-    return publish(rows, QUARANTINE_TOTALS, f"{warehouse}/quarantine/unparsable_order_totals")
+    return publish(rows, QUARANTINE_TOTALS,
+                   f"{table_root(spark)}/quarantine/unparsable_order_totals")
 
 
 def unbucketed_ages(spark: SparkSession, data_dir: str) -> DataFrame:

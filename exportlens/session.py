@@ -59,4 +59,12 @@ def shared_dir(spark: SparkSession) -> str:
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
-    return configured.rstrip("/")
\ No newline at end of file
+    return configured.rstrip("/")
+
+def table_root(spark: SparkSession) -> str:
+    """Where jobs keep the tables they publish: the shared folder when one is
+    configured, else the session's warehouse folder."""
+    try:
+        return shared_dir(spark)
+    except RuntimeError:
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
