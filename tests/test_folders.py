@@ -12,7 +12,8 @@ from exportlens.sources.drops import locate_first_available
 C_HEAD = "Id,Full_Name,Address,age,gender,Latitude,Longitude,Email_Adress"
 O_HEAD = "Id,Order_Datetime,Order_Status,Order_Total,Items,Total_sales,Order_Count,Rating,Average_Rating"
 # Made-up drop folders: a normal run, one with both orders names, one with a
-# CustomerId key, one missing its orders file and one whose orders are all cancelled.
+# CustomerId key, one missing its orders file, one whose orders are all cancelled
+# and one whose first-choice orders file is empty.
 FILES = {
     ("exports/2021-09-07/run-1", "Customers.csv"):
         f"{C_HEAD}\r\n1,A,x,17.9,Female,,,a@x.test\r\n2,B,x,40,Male,,,b@x.test\r\n",
@@ -27,6 +28,9 @@ FILES = {
     ("exports/2021-09-08/run-4", "Customers.csv"): f"{C_HEAD}\n5,E,x,30,Male,,,e@x.test\n",
     ("exports/2021-09-09/run-5", "Customers.csv"): f"{C_HEAD}\n6,F,x,30,Male,,,f@x.test\n",
     ("exports/2021-09-09/run-5", "Orders.csv"): f"{O_HEAD}\n6,03/09/21,CANCELLED,4,i,1,1,1,1\n",
+    ("exports/2021-09-09/run-7", "Customers.csv"): f"{C_HEAD}\n7,G,x,30,Male,,,g@x.test\n",
+    ("exports/2021-09-09/run-7", "Orders.csv"): "",
+    ("exports/2021-09-09/run-7", "Order.csv"): f"{O_HEAD}\n7,03/09/21,COMPLETE,4,i,1,1,1,1\n",
 }
 
 
@@ -92,3 +96,12 @@ def test_staged_parse_follows_folder_changes(spark, scratch, drops):
         f.write(f"{C_HEAD}\n8,H,x,30,Male,,,h@x.test\n")
     changed = folders.DropSet.from_stage(spark, scratch, drops.log, stage)
     assert changed.recs.count() == n_first + 2 and len(os.listdir(stage)) == 2
+
+
+def test_an_empty_first_choice_is_still_chosen(drops):
+    picked = {(r.folder[-5:], r.side): (r.file_name, r.data_rows)
+              for r in folders.scan_first_available(drops).collect()}
+    assert picked[("run-7", "orders")] == ("Orders.csv", 0)
+    assert picked[("run-4", "orders")] == (None, None)
+    statuses = {r.folder[-5:]: r.status for r in folders.csv_to_report(drops).collect()}
+    assert statuses["run-7"] == "no_key"
