@@ -37,12 +37,16 @@ QUOTED_CELL_REGEX = r'^"(?:[^"]++|"")*+"$'
 BOM = "\ufeff"
 
 
-def read_lines(spark: SparkSession, root: str) -> DataFrame:
+def read_lines(spark: SparkSession, root: str, name_glob: str | None = None) -> DataFrame:
     """Every line of every file below ``root``: folder, file_name, split, position, text.
 
-    ``folder`` is the file's directory relative to ``root``.
+    ``folder`` is the file's directory relative to ``root``. ``name_glob``
+    reads only files whose name matches it (Spark's ``pathGlobFilter``).
     """
-    raw = (spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true").text(root)
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    if name_glob:
+        reader = reader.option("pathGlobFilter", name_glob)
+    raw = (reader.text(root)
            .select(F.col("value").alias("_text"),
                    F.col("_metadata.file_path").alias("_path"),
                    F.col("_metadata.file_block_start").alias("_block"),

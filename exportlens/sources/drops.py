@@ -142,19 +142,18 @@ def locate_first_available(available: Sequence[str], names: Sequence[str], where
 
 
 def scan_first_available(spark: SparkSession, base: str, names: Sequence[str]) -> tuple[str, DataFrame]:
-    """Read the first of ``names`` that exists below ``base``; fail naming all of them.
+    """Records of the first of ``names`` that exists in folder ``base``.
 
-    Works on any Hadoop file system: existence is checked through Spark's own
-    file listing, moving on only when a path is not found.
+    Returns (name, records with folder, file_name, row_no, cells). Only that
+    file is read. Works on any Hadoop file system; fails naming every name
+    tried when none exists. A later name is never read when an earlier one
+    exists, even if the earlier file is empty.
     """
-    from pyspark.errors import AnalysisException
-
+    jvm = spark.sparkContext._jvm
+    hconf = spark.sparkContext._jsc.hadoopConfiguration()
     for name in names:
-        path = f"{base.rstrip('/')}/{name}"
-        try:
-            return name, spark.read.option("lineSep", "\n").text(path)
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-                raise
+        path = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}")
+        if path.getFileSystem(hconf).exists(path):
+            return name, records(read_lines(spark, base, name_glob=name), FILE_KEY)
     tried = " or ".join(f"{base.rstrip('/')}/{n}" for n in names)
     raise FileNotFoundError(f"File not found at {tried}")

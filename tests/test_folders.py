@@ -105,3 +105,13 @@ def test_an_empty_first_choice_is_still_chosen(drops):
     assert picked[("run-4", "orders")] == (None, None)
     statuses = {r.folder[-5:]: r.status for r in folders.csv_to_report(drops).collect()}
     assert statuses["run-7"] == "no_key"
+
+
+def test_scan_first_available_reads_only_the_chosen_file(spark, scratch, drops):
+    from exportlens.sources.drops import ORDERS_NAMES, scan_first_available
+    name, recs = scan_first_available(spark, os.path.join(scratch, "exports/2021-09-07/run-2"),
+                                      ORDERS_NAMES)
+    rows = {(r.file_name, r.row_no): r.cells[3] for r in recs.collect()}
+    assert name == "Orders.csv" and rows == {("Orders.csv", 0): "Order_Total", ("Orders.csv", 1): "3e2"}
+    with pytest.raises(FileNotFoundError, match="run-4/Orders.csv or .*run-4/Order.csv"):
+        scan_first_available(spark, os.path.join(scratch, "exports/2021-09-08/run-4"), ORDERS_NAMES)
