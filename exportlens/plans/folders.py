@@ -498,8 +498,8 @@ def run_folder(spark: SparkSession, folder: str, database: str, root: str) -> Da
     ``<database>.report_series``. The input files are only read, so a rerun
     gives the same result.
     """
-    from exportlens.sources.drops import locate_first_available
     from exportlens.sources.csv_text import read_lines
+    from exportlens.sources.drops import as_table, header_of, locate_first_available
 
     names = list_file_names(spark, folder)
     picked = {"customers": locate_first_available(names, CUSTOMERS_NAMES, folder),
@@ -507,15 +507,8 @@ def run_folder(spark: SparkSession, folder: str, database: str, root: str) -> Da
     lines = read_lines(spark, folder).where(F.col("file_name").isin(*picked.values()))
     recs = records(lines, FILE_KEY, staged=True)
     for side, name in picked.items():
-        header_rows = recs.where((F.col("file_name") == name) & (F.col("row_no") == 0)).collect()
-        if not header_rows:
-            raise ValueError(f"No header found in {folder}/{name}; nothing to load.")
-        header = [h or "" for h in header_rows[0]["cells"]]
-        if len(set(header)) < len(header):
-            raise ValueError(f"Header of {folder}/{name} repeats a column name: {header}")
-        data = recs.where((F.col("file_name") == name) & (F.col("row_no") > 0))
-        rows = data.select([cell_named(F.col("cells"), F.array(*[F.lit(h) for h in header]), h).alias(h)
-                            for h in header])
+        one_file = recs.where(F.col("file_name") == name)
+        rows = as_table(one_file, header_of(one_file, f"{folder}/{name}"))
         sink.load_replace(rows, f"{database}.{side}", f"{root}/{side}")
     report = order_total_report(spark.table(f"{database}.customers"), spark.table(f"{database}.orders"))
     return sink.publish(report, f"{database}.report_series", f"{root}/report_series")

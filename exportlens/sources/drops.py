@@ -157,3 +157,35 @@ def scan_first_available(spark: SparkSession, base: str, names: Sequence[str]) -
             return name, records(read_lines(spark, base, name_glob=name), FILE_KEY)
     tried = " or ".join(f"{base.rstrip('/')}/{n}" for n in names)
     raise FileNotFoundError(f"File not found at {tried}")
+
+
+def header_of(recs: DataFrame, where: str) -> list[str]:
+    """The header names of a one-file record set (one small row to the driver).
+
+    Raises when the file has no header or its header repeats a name.
+    """
+    rows = recs.where(F.col("row_no") == 0).select("cells").collect()
+    if not rows:
+        raise ValueError(f"No header found in {where}; nothing to load.")
+    header = [h or "" for h in rows[0]["cells"]]
+    if len(set(header)) < len(header):
+        raise ValueError(f"Header of {where} repeats a column name: {header}")
+    return header
+
+
+def as_table(recs: DataFrame, header: Sequence[str]) -> DataFrame:
+    """Data rows of one file as a DataFrame with one text column per header name."""
+    names = F.array(*[F.lit(h) for h in header])
+    return recs.where(F.col("row_no") > 0).select(
+        [cell_named(F.col("cells"), names, h).alias(h) for h in header])
+
+
+def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One headed CSV file as an all-text DataFrame named by its own header.
+
+    No type inference: every column is nullable text, empty cells are NULL,
+    nothing is trimmed. Quoted commas, quotes and line breaks are handled as
+    in :mod:`exportlens.sources.csv_text`.
+    """
+    recs = records(read_lines(spark, folder, name_glob=name), FILE_KEY)
+    return as_table(recs, header_of(recs, f"{folder.rstrip('/')}/{name}"))

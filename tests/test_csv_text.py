@@ -91,3 +91,18 @@ def test_roots_with_spaces_keep_folder_names(spark, scratch):
     write_files(root)
     folders = {r.folder for r in read_lines(spark, root).select("folder").distinct().collect()}
     assert folders == {"exports/2021-09-07/run-1", "exports/2021-09-08/run-2"}
+
+
+def test_read_csv_table_names_columns_by_header(spark, scratch):
+    import os
+
+    import pytest
+
+    from exportlens.sources.drops import read_csv_table
+    write_files(scratch)
+    df = read_csv_table(spark, os.path.join(scratch, "exports/2021-09-07/run-1"), "Customers.csv")
+    assert df.columns == ["Id", "Full_Name", "Address"]
+    assert [tuple(r) for r in df.collect()] == [("1", "Ann", "1 Main St, Town"),
+                                                ("2", " Bob ", 'a "q", b'), ("3", "Çé", "x")]
+    with pytest.raises(ValueError, match="No header"):
+        read_csv_table(spark, os.path.join(scratch, "exports/2021-09-08/run-2"), "Customers.csv")
