@@ -102,7 +102,7 @@ def test_read_csv_table_names_columns_by_header(spark, scratch):
     write_files(scratch)
     df = read_csv_table(spark, os.path.join(scratch, "exports/2021-09-07/run-1"), "Customers.csv")
     assert df.columns == ["Id", "Full_Name", "Address"]
-    assert [tuple(r) for r in df.collect()] == [("1", "Ann", "1 Main St, Town"),
-                                                ("2", " Bob ", 'a "q", b'), ("3", "Çé", "x")]
+    assert sorted(tuple(r) for r in df.collect()) == [("1", "Ann", "1 Main St, Town"),
+                                                      ("2", " Bob ", 'a "q", b'), ("3", "Çé", "x")]
     with pytest.raises(ValueError, match="No header"):
         read_csv_table(spark, os.path.join(scratch, "exports/2021-09-08/run-2"), "Customers.csv")
