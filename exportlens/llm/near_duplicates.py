@@ -7,11 +7,12 @@ their sets have a Jaccard similarity of at least 0.75, and linked documents form
 2. Each of ten trees puts a set into the root node named by one of its minwise tokens. Similar sets share
    such a token with a probability equal to their similarity, so all ten trees miss a pair at the
    threshold about once in a million.
-3. In a small node every set is compared with every other; in a large one, with the node's first.
-   Sketches rule out pairs far below the threshold, and each link is confirmed on the full sets.
-4. Large nodes whose sets are not all connected by then branch by one or two further minwise tokens (4/3
-   on average: a pair at the threshold is expected to stay together, yet rows don't multiply) and are
-   treated the same way again, until no such node is left.
+3. In a node where few sets lie outside its largest group, these are compared with all others; in a small node
+   that is every pair. In any other node each set is compared with the node's first. Sketches rule out pairs far below
+   the threshold, and each link is confirmed on the full sets.
+4. Large nodes that still hold many unconnected sets branch by one or two further minwise tokens (4/3 on
+   average: a pair at the threshold is expected to stay together, yet rows don't multiply) and are treated the
+   same way again, until no such node is left.
 
 Pairs that other links already connect are skipped, so a group of thousands of copies costs about one
 comparison a copy, and no step gathers a group in one task.
@@ -35,9 +36,10 @@ SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 TREES = 10
 SKETCH_TOKENS = 64
-#: A pair at the threshold agrees in 48 of 64 tokens on average; in fewer than 24 once in 10**11.
-LEAST_COMMON_TOKENS = 24
-SMALL_NODE = 16
+#: A pair at the threshold differs in 15 of 64 marks on average, and in more than 34 less than once in a million times.
+MOST_DIFFERENT_MARKS = 34
+#: Sets outside a node's largest group that are compared with all of the node.
+FEW_OUTSIDERS = 200
 #: Sets still together after so many branchings agree in nearly every token; they are compared in full.
 DEEPEST = 60
 
@@ -70,42 +72,57 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 def _groups(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, root) for every set that is linked to another."""
-    roots = sets.select("id", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token"))
-    nodes = checkpointed(_shared(roots.select(F.xxhash64("tree", "token").alias("path"), "id")))
+    trees = sets.select("id", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token"))
+    rows = trees.select(F.xxhash64("tree", "token").alias("path"), "id")
+    marks = checkpointed(sets.mapInArrow(_marks, "id long, m0 long, m1 long, m2 long, m3 long"))
     groups = sets.select(F.col("id").alias("node"), F.col("id").alias("root")).limit(0)
+    few = F.col("outsiders") <= FEW_OUTSIDERS
     shingles = None
     for depth in count():
-        small = F.lit(True) if depth == DEEPEST else F.col("n") <= SMALL_NODE
-        pairs = checkpointed(_alike(_pairs(nodes, small), sets))
-        shingles = _with_shingles(docs, pairs, shingles)
-        nearest = pairs.groupBy("b").agg(F.min("a").alias("a"))
-        for some in (nearest.select("a", "b"), pairs):
-            links = _linked(_apart(some, groups), shingles)
-            groups = components(links.union(groups.select("node", "root")))
-        nodes = checkpointed(_shared(_branches(_unconnected(nodes.where(~small), groups), sets)))
+        nodes = checkpointed(_unconnected(rows, groups))
         if nodes.isEmpty():
             return groups
+        pairs = checkpointed(_alike(_pairs(nodes, few if depth < DEEPEST else F.lit(True)), marks))
+        shingles = _with_shingles(docs, pairs, shingles)
+        nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
+        for some in (nearest, pairs):
+            links = checkpointed(_linked(_apart(some, groups), shingles))
+            if not links.isEmpty():
+                groups = components(links.union(groups.select("node", "root")))
+        large = checkpointed(_unconnected(nodes.where(~few).select("path", "id"), groups))
+        if depth == DEEPEST or large.isEmpty():
+            return groups
+        rows = large.where(few).select("path", "id").union(_branches(large.where(~few), sets))
 
 
-def _shared(rows: DataFrame) -> DataFrame:
-    """The rows (path, id) of nodes with more than one set, with their number n and the first id."""
-    sizes = rows.groupBy("path").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
-    return rows.join(sizes, "path")
+def _unconnected(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """The rows (path, id) of nodes that hold sets of more than one group, with each set's group (root), the
+    node's largest group (main), the number of sets outside it, and the node's first set."""
+    placed = rows.join(groups, rows["id"] == groups["node"], "left").select("path", "id", F.coalesce("root", "id").alias("root"))
+    sizes = placed.groupBy("path", "root").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+    nodes = sizes.groupBy("path").agg(
+        F.max_by("root", "n").alias("main"), (F.sum("n") - F.max("n")).alias("outsiders"), F.min("first").alias("first")
+    )
+    return placed.join(nodes.where("outsiders > 0"), "path")
+
 
+def _pairs(nodes: DataFrame, few) -> DataFrame:
+    """Unconnected pairs a < b to compare: with few sets outside its main group, all of a node; else each set with the first."""
+    outside = nodes.where(few & F.expr("root != main")).select("path", F.col("id").alias("other"), F.col("root").alias("other_root"))
+    every = nodes.where(few).join(outside, "path").where("root != other_root").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+    return every.union(nodes.where(~few & F.expr("id > first")).select("first", "id")).distinct()
 
-def _pairs(nodes: DataFrame, small) -> DataFrame:
-    """Pairs a < b to compare: all of a small node, each set with the first one of a large node."""
-    other = nodes.where(small).select("path", F.col("id").alias("b"))
-    every = nodes.where(small).join(other, "path").where("id < b").select(F.col("id").alias("a"), "b")
-    return every.union(nodes.where(~small & F.expr("id > first")).select("first", "id")).distinct()
 
+def _alike(pairs: DataFrame, marks: DataFrame) -> DataFrame:
+    """The pairs whose sketches don't rule out a link: most marks of four bits are the same."""
+    def different(name: str):
+        bits = F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))
+        pairs_of_bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
+        return F.bit_count(pairs_of_bits.bitwiseOR(F.shiftrightunsigned(pairs_of_bits, 2)).bitwiseAND(F.lit(0x1111111111111111)))
 
-def _alike(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose sketches don't rule out a link."""
-    a = sets.select(F.col("id").alias("a"), F.col("tokens").alias("a_tokens"))
-    b = sets.select(F.col("id").alias("b"), F.col("tokens").alias("b_tokens"))
-    common = F.aggregate(F.zip_with("a_tokens", "b_tokens", lambda x, y: (x == y).cast("int")), F.lit(0), lambda n, x: n + x)
-    return pairs.join(b, "b").join(a, "a").where(common >= LEAST_COMMON_TOKENS).select("a", "b")
+    total = different("m0") + different("m1") + different("m2") + different("m3")
+    sides = pairs.alias("p").join(marks.alias("b"), F.expr("p.b = b.id")).join(marks.alias("a"), F.expr("p.a = a.id"))
+    return sides.where(total <= MOST_DIFFERENT_MARKS).select("p.a", "p.b")
 
 
 def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -116,14 +133,6 @@ def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.join(b, "b", "left").join(a, "a", "left").where(apart).select("a", "b")
 
 
-def _unconnected(nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """The rows of nodes whose sets belong to more than one group."""
-    placed = nodes.select("path", "id").join(groups, nodes["id"] == groups["node"], "left")
-    root = F.coalesce("root", "id")
-    several = placed.groupBy("path").agg(F.min(root).alias("least"), F.max(root).alias("most")).where("least < most")
-    return nodes.join(several.select("path"), "path").select("path", "id")
-
-
 def _branches(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     """Each row in one or two child nodes, named by minwise tokens that the parent's path selects."""
     def child(n: int):
@@ -185,6 +194,15 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch["doc_id"].cast(pa.int64()), sets.counts, sums[0], sums[1], lists], ["doc_id", "n_shingles", "low", "high", "tokens"])
 
 
+def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Four bits of each minwise token, sixteen tokens in a number."""
+    places = np.arange(0, 64, 4, dtype=np.uint64)
+    for batch in batches:
+        tokens = batch["tokens"].flatten().to_numpy().reshape(-1, 4, 16)
+        marks = ((tokens & 15).astype(np.uint64) << places).sum(axis=2, dtype=np.uint64).view(np.int64)
+        yield pa.record_batch([batch["id"], *marks.T.copy()], ["id", "m0", "m1", "m2", "m3"])
+
+
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in (part for whole in batches for part in blocks(whole)):
         sets = shingle_hashes(batch["text"])

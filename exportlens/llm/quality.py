@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from exportlens.llm.words import SPACES, Words, blocks, split_words, windows
 
 REPEAT_WORDS = 8
-#: Documents on which costs and selectivities are estimated. They decide only the order of the rules.
-SAMPLE_DOCUMENTS = 2000
+#: Share of the documents on which costs and selectivities are estimated. They decide only the order of the rules.
+SAMPLE_SHARE = 0.002
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -154,7 +154,7 @@ def order_rules(docs: DataFrame, rules: tuple[Rule, ...]) -> tuple[Rule, ...]:
                 rejected = int((~cascade(texts, (rule,))).sum())
                 yield pa.record_batch([[number], [rejected], [perf_counter() - began]], ["rule", "rejected", "seconds"])
 
-    sample = docs.select("text").limit(SAMPLE_DOCUMENTS)
+    sample = docs.select("text").sample(SAMPLE_SHARE, seed=1)
     found = sample.mapInArrow(measure, "rule long, rejected long, seconds double").groupBy("rule")
     rate = {row["rule"]: row["rate"] for row in found.agg((F.sum("rejected") / F.sum("seconds")).alias("rate")).collect()}
     return tuple(rules[i] for i in sorted(range(len(rules)), key=lambda i: -(rate.get(i) or 0.0)))

@@ -69,7 +69,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     starts = chunks.select("shard", "chunk", F.coalesce(F.sum("n_ids").over(in_shard), F.lit(0)).alias("start")).join(shards, "shard")
     documents = chunks.mapInArrow(_decode, "shard int, chunk int, doc_id long, place long, ids binary")
     starts = starts.select("shard", "chunk", (F.col("base") + F.col("start")).alias("first"))
-    return documents.join(F.broadcast(starts), ["shard", "chunk"]).select(
+    return documents.join(starts, ["shard", "chunk"]).select(
         "doc_id", (F.col("first") + F.col("place")).alias("start"), (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids"
     )
 
