@@ -39,7 +39,7 @@ SKETCH_TOKENS = 64
 #: A pair at the threshold differs in 15 of 64 marks on average, and in more than 34 less than once in a million times.
 MOST_DIFFERENT_MARKS = 34
 #: Sets outside a node's largest group that are compared with all of the node.
-FEW_OUTSIDERS = 200
+FEW_OUTSIDERS = 100
 #: Sets still together after so many branchings agree in nearly every token; they are compared in full.
 DEEPEST = 60
 
@@ -83,7 +83,9 @@ def _groups(docs: DataFrame, sets: DataFrame) -> DataFrame:
         if nodes.isEmpty():
             return groups
         pairs = checkpointed(_alike(_pairs(nodes, few if depth < DEEPEST else F.lit(True)), marks))
-        shingles = _with_shingles(docs, pairs, shingles)
+        if shingles is None:  # sets compared later on are all in large nodes now
+            ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(nodes.where(~few).select("id")).distinct()
+            shingles = checkpointed(docs.join(ids, "doc_id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles binary"))
         nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
         for some in (nearest, pairs):
             links = checkpointed(_linked(_apart(some, groups), shingles))
@@ -144,18 +146,6 @@ def _branches(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     return nodes.join(sets, "id").select(F.explode(F.array_distinct(children)).alias("path"), "id")
 
 
-def _with_shingles(docs: DataFrame, pairs: DataFrame, known: DataFrame | None) -> DataFrame:
-    """The full sets (id, shingles) of all documents in the pairs and of those known before."""
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    if known is not None:
-        ids = checkpointed(ids.join(known, ids["doc_id"] == known["id"], "left_anti"))
-        if ids.isEmpty():
-            return known
-    texts = docs.join(ids, "doc_id", "left_semi")
-    new = checkpointed(texts.mapInArrow(_shingle_sets, "id long, shingles binary"))
-    return new if known is None else known.union(new)
-
-
 def _linked(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     """The pairs whose full sets are similar enough."""
     a = shingles.select(F.col("id").alias("a"), F.col("shingles").alias("a_set"))
