@@ -18,7 +18,7 @@ def suffix_array(symbols: np.ndarray) -> np.ndarray:
     packed, length = symbols.astype(np.int64), 1
     while bits * 2 * length <= 62:
         shifted = np.zeros(n, np.int64)
-        shifted[: n - length] = packed[length:]
+        shifted[: max(0, n - length)] = packed[length:]
         packed = (packed << (bits * length)) | shifted
         length *= 2
     order = np.argsort(packed, kind="stable")
