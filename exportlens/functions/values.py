@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # A decimal numeral: optional sign, digits with an optional fraction (or a bare
 # fraction), optional exponent. Matched after removing outer spaces.
-NUMERAL_REGEX = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERAL_REGEX = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Exact decimal arithmetic keeps sums independent of partitioning and order.
 # Values round to 6 places; numerals of 1e32 or more do not fit and read as
@@ -49,13 +49,25 @@ def number_or_default(c: Column | str, default: int | float | str = 0) -> Column
     return F.coalesce(numeral_or_null(c), F.lit(default).cast(VALUE_TYPE))
 
 
+def number_as_double(c: Column | str, default: float = 0.0) -> Column:
+    """As :func:`number_or_default`, over the whole range of a double; for single values, not for sums."""
+    trimmed = F.trim(_col(c))
+    return F.coalesce(F.when(trimmed.rlike(NUMERAL_REGEX), trimmed.try_cast("double")), F.lit(default))
+
+
 def int_or_null(c: Column | str) -> Column:
     """Whole years: the numeral truncated toward zero, NULL when unreadable.
 
     ``'17.9'`` gives 17 and ``'-0.5'`` gives 0; values outside the 64-bit range
-    give NULL. Going through decimal avoids a float's rounding.
+    give NULL. The digits before the point are read by themselves, so a long
+    fraction never rounds up; only numerals with an exponent go through decimal.
     """
-    return numeral_or_null(c).try_cast("bigint")
+    trimmed = F.trim(_col(c))
+    whole = F.regexp_extract(trimmed, r"^([+-]?[0-9]*)", 1)
+    plain = F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
+    return (F.when(~trimmed.rlike(NUMERAL_REGEX), F.lit(None).cast("bigint"))
+            .when(trimmed.rlike("[eE]"), numeral_or_null(c).try_cast("bigint"))
+            .otherwise(plain))
 
 
 def order_month(c: Column | str) -> Column:

@@ -26,7 +26,7 @@ def late_deliveries(deliveries: DataFrame) -> DataFrame:
     """
     sig = F.concat_ws(":", F.sha2(F.col("body"), 256), F.length("body").cast("string"))
     first = Window.partitionBy(*FILE_KEY, "_sig").orderBy("arrived_at", "file_id")
-    export_date = F.to_date(F.regexp_extract(F.col("folder"), EXPORT_DATE_REGEX, 1), "yyyy-MM-dd")
+    export_date = F.try_to_date(F.regexp_extract(F.col("folder"), EXPORT_DATE_REGEX, 1), "yyyy-MM-dd")
     return (deliveries.withColumn("_sig", sig)
             .withColumn("_n", F.row_number().over(first))
             .select("file_id", "folder", "file_name", export_date.alias("export_date"),

@@ -400,7 +400,7 @@ def merge_customer_exports(drops: DropSet, table: str, root: str) -> DataFrame:
 
 
 def export_date(folder: Column) -> Column:
-    return F.to_date(F.regexp_extract(folder, EXPORT_DATE_REGEX, 1), "yyyy-MM-dd")
+    return F.try_to_date(F.regexp_extract(folder, EXPORT_DATE_REGEX, 1), "yyyy-MM-dd")
 
 
 def accepted_rows(drops: DropSet, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -504,11 +504,12 @@ def run_folder(spark: SparkSession, folder: str, database: str, root: str) -> Da
     names = list_file_names(spark, folder)
     picked = {"customers": locate_first_available(names, CUSTOMERS_NAMES, folder),
               "orders": locate_first_available(names, ORDERS_NAMES, folder)}
-    lines = read_lines(spark, folder).where(F.col("file_name").isin(*picked.values()))
+    lines = read_lines(spark, folder, nested=False).where(F.col("file_name").isin(*picked.values()))
     recs = records(lines, FILE_KEY, staged=True)
     for side, name in picked.items():
         one_file = recs.where(F.col("file_name") == name)
         rows = as_table(one_file, header_of(one_file, f"{folder}/{name}"))
-        sink.load_replace(rows, f"{database}.{side}", f"{root}/{side}")
+        if sink.load_replace(rows, f"{database}.{side}", f"{root}/{side}").status != "loaded":
+            raise ValueError(f"{folder}/{name} has no rows; the table keeps its old ones, which this report must not use.")
     report = order_total_report(spark.table(f"{database}.customers"), spark.table(f"{database}.orders"))
     return sink.publish(report, f"{database}.report_series", f"{root}/report_series")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exportlens.functions.values import (folded, int_or_null, is_numeral, number_or_default,
+from exportlens.functions.values import (folded, int_or_null, is_numeral, number_as_double, number_or_default,
                                          numeral_or_null)
 from exportlens.functions.buckets import bucket_label, bucket_position
 from exportlens.operators.relational import CANCELLED
@@ -26,7 +26,7 @@ def _c(name: str):
 def number_or_default_profile(orders: DataFrame, col: str = ORDER_TOTAL) -> DataFrame:
     """One row per distinct total text: its lenient value and row count."""
     return (orders.groupBy(_c(col).alias(col)).agg(F.count(F.lit(1)).alias("rows"))
-            .select(col, number_or_default(_c(col)).cast("double").alias("value"), "rows"))
+            .select(col, number_as_double(_c(col)).alias("value"), "rows"))
 
 
 def int_or_null_profile(customers: DataFrame, col: str = "age") -> DataFrame:

@@ -20,8 +20,8 @@ from exportlens.plans.pairs import (BUCKETS_SQL, KEPT_PAIRS_CTE, ORDER_STATUS, O
                                     column_or_null, month_sql, pair_totals, report_sides,
                                     value_sql)
 
-EMPTY_MESSAGE = ("Joined query returned no rows: no order Id matches a customer Id "
-                 "among orders that are not cancelled.")
+EMPTY_MESSAGE = ("Nothing to report: among orders that are not cancelled, none has the Id "
+                 "of a customer.")
 
 
 def gender_bucket_crosstab(customers: DataFrame, orders: DataFrame,
@@ -105,8 +105,9 @@ def series_from_crosstab(ct: DataFrame, null_label: str = NULL_LABEL,
     order = per_group.orderBy(F.col("_bpos").asc_nulls_last(), F.col("_key").asc_nulls_last())
     no_pairs = F.coalesce(F.col("_all_pairs"), F.lit(0)) == 0
     total = F.col("total").cast("double")
-    if fail_empty:
-        total = F.when(no_pairs, F.raise_error(F.lit(EMPTY_MESSAGE))).otherwise(total)
+    if fail_empty:  # as a filter it also fails where the totals aren't read, as in count()
+        failed = F.raise_error(F.lit(EMPTY_MESSAGE)).cast("boolean")
+        chosen = chosen.where(F.when(no_pairs, failed).otherwise(F.lit(True)))
     return chosen.select(
         *groups, "dimension",
         F.row_number().over(order).cast("int").alias("position"),

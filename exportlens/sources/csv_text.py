@@ -37,13 +37,15 @@ QUOTED_CELL_REGEX = r'^"(?:[^"]++|"")*+"$'
 BOM = "\ufeff"
 
 
-def read_lines(spark: SparkSession, root: str, name_glob: str | None = None) -> DataFrame:
+def read_lines(spark: SparkSession, root: str, name_glob: str | None = None,
+               nested: bool = True) -> DataFrame:
     """Every line of every file below ``root``: folder, file_name, split, position, text.
 
     ``folder`` is the file's directory relative to ``root``. ``name_glob``
-    reads only files whose name matches it (Spark's ``pathGlobFilter``).
+    reads only files whose name matches it (Spark's ``pathGlobFilter``), and
+    ``nested=False`` leaves out the files of subfolders.
     """
-    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", "true")
+    reader = spark.read.option("lineSep", "\n").option("recursiveFileLookup", str(nested).lower())
     if name_glob:
         reader = reader.option("pathGlobFilter", name_glob)
     raw = (reader.text(root)
@@ -52,7 +54,7 @@ def read_lines(spark: SparkSession, root: str, name_glob: str | None = None) ->
                    F.col("_metadata.file_block_start").alias("_block"),
                    F.monotonically_increasing_id().alias("_idx")))
     root_path = root.split("://", 1)[-1].rstrip("/")
-    rel = F.regexp_extract(F.url_decode(F.col("_path")), r"^.*?" + _regex_escape(root_path)
+    rel = F.regexp_extract(F.url_decode(F.replace(F.col("_path"), F.lit("+"), F.lit("%2B"))), r"^.*?" + _regex_escape(root_path)
                            + r"/(.*)$", 1)
     return raw.select(
         F.regexp_extract(rel, r"^(.*)/[^/]*$", 1).alias("folder"),

@@ -154,7 +154,7 @@ def scan_first_available(spark: SparkSession, base: str, names: Sequence[str]) -
     for name in names:
         path = jvm.org.apache.hadoop.fs.Path(f"{base.rstrip('/')}/{name}")
         if path.getFileSystem(hconf).exists(path):
-            return name, records(read_lines(spark, base, name_glob=name), FILE_KEY)
+            return name, records(read_lines(spark, base, name_glob=name, nested=False), FILE_KEY)
     tried = " or ".join(f"{base.rstrip('/')}/{n}" for n in names)
     raise FileNotFoundError(f"File not found at {tried}")
 
@@ -166,7 +166,7 @@ def header_of(recs: DataFrame, where: str) -> list[str]:
     """
     rows = recs.where(F.col("row_no") == 0).select("cells").collect()
     if not rows:
-        raise ValueError(f"No header found in {where}; nothing to load.")
+        raise ValueError(f"{where} has no header row, so its columns have no names.")
     header = [h or "" for h in rows[0]["cells"]]
     if len(set(header)) < len(header):
         raise ValueError(f"Header of {where} repeats a column name: {header}")
@@ -187,5 +187,5 @@ def read_csv_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     nothing is trimmed. Quoted commas, quotes and line breaks are handled as
     in :mod:`exportlens.sources.csv_text`.
     """
-    recs = records(read_lines(spark, folder, name_glob=name), FILE_KEY)
+    recs = records(read_lines(spark, folder, name_glob=name, nested=False), FILE_KEY)
     return as_table(recs, header_of(recs, f"{folder.rstrip('/')}/{name}"))

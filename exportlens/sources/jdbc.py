@@ -1,8 +1,8 @@
 """Reading a relational table in parallel through Spark's JDBC source.
 
 All-text tables have no numeric column to split on, so parallel reads use
-predicates: disjoint ranges of a text key plus one for NULL keys. Any total
-order the database uses for text makes the ranges cover every row once.
+predicates: disjoint ranges of a text key plus one for NULL keys. Every row
+falls into exactly one of them.
 """
 
 from __future__ import annotations
@@ -15,17 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 def text_range_predicates(column: str, boundaries: Sequence[str]) -> list[str]:
     """WHERE clauses splitting ``column`` at the sorted ``boundaries``, NULLs last.
 
-    ``["3", "6"]`` gives ``col < '3'``, ``'3' <= col < '6'``, ``col >= '6'`` and
-    ``col IS NULL``: disjoint, and together every row.
+    Each range leaves out the earlier ones (``NOT (col < '3') AND col < '6'``), so
+    they are disjoint and cover every row whatever order the database gives text.
     """
     quoted = f'"{column}"'
-    bounds = ["'" + b.replace("'", "''") + "'" for b in sorted(boundaries)]
-    if not bounds:
-        return [f"{quoted} IS NOT NULL", f"{quoted} IS NULL"]
-    preds = [f"{quoted} < {bounds[0]}"]
-    preds += [f"{quoted} >= {lo} AND {quoted} < {hi}" for lo, hi in zip(bounds, bounds[1:])]
-    preds += [f"{quoted} >= {bounds[-1]}", f"{quoted} IS NULL"]
-    return preds
+    below = [f"{quoted} < '" + b.replace("'", "''") + "'" for b in sorted(boundaries)]
+    ranges = [[f"NOT ({earlier})" for earlier in below[:i]] + below[i:i + 1] for i in range(len(below) + 1)]
+    return [" AND ".join([*parts, f"{quoted} IS NOT NULL"]) for parts in ranges] + [f"{quoted} IS NULL"]
 
 
 def read_table(spark: SparkSession, url: str, table: str, predicates: Sequence[str] | None = None,

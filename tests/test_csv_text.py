@@ -104,5 +104,16 @@ def test_read_csv_table_names_columns_by_header(spark, scratch):
     assert df.columns == ["Id", "Full_Name", "Address"]
     assert sorted(tuple(r) for r in df.collect()) == [("1", "Ann", "1 Main St, Town"),
                                                       ("2", " Bob ", 'a "q", b'), ("3", "Çé", "x")]
-    with pytest.raises(ValueError, match="No header"):
+    with pytest.raises(ValueError, match="no header row"):
         read_csv_table(spark, os.path.join(scratch, "exports/2021-09-08/run-2"), "Customers.csv")
+
+
+def test_one_folder_leaves_out_its_subfolders_and_plus_signs_stay(spark, scratch):
+    from exportlens.sources.csv_text import read_lines
+    from exportlens.sources.drops import read_csv_table
+    for folder, row in (("a+b", "1"), ("a+b/archive", "2")):
+        os.makedirs(f"{scratch}/{folder}", exist_ok=True)
+        with open(f"{scratch}/{folder}/Orders.csv", "w") as file:
+            file.write(f"Id\n{row}\n")
+    assert [r.Id for r in read_csv_table(spark, f"{scratch}/a+b", "Orders.csv").collect()] == ["1"]
+    assert {r.folder for r in read_lines(spark, scratch).collect()} == {"a+b", "a+b/archive"}

@@ -54,8 +54,10 @@ def test_gender_only_on_cancelled_orders_falls_back(spark, tables):
 def test_no_kept_pair_raises(spark, tables):
     c, o = tables
     only_cancelled = o.withColumn("Order_Status", F.lit("CANCELLED"))
-    with pytest.raises(Exception, match="no order Id matches"):
+    with pytest.raises(Exception, match="Nothing to report"):
         report.order_total_report(c, only_cancelled).collect()
+    with pytest.raises(Exception, match="Nothing to report"):
+        report.order_total_report(c, only_cancelled).count()
     with pytest.raises(RuntimeError):
         report.customer_order_rows(c, only_cancelled)
 

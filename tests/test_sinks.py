@@ -65,8 +65,16 @@ def test_publish_replaces_whole_table(spark, scratch):
 
 def test_text_range_predicates_cover_every_row_once():
     from exportlens.sources.jdbc import text_range_predicates
-    preds = text_range_predicates("Id", ["6", "3"])
-    assert preds == ['"Id" < \'3\'', '"Id" >= \'3\' AND "Id" < \'6\'', '"Id" >= \'6\'', '"Id" IS NULL']
+    for order in (str, str.casefold, lambda text: text[::-1]):  # a database may sort text in its own way
+        predicates = text_range_predicates("Id", ["B", "a", "x'y"])
+        for value in ["", "A", "a", "B", "b", "x'y", "z", None]:
+            def holds(predicate):
+                if predicate.endswith("IS NULL"):
+                    return value is None
+                below = [part for part in predicate.split(" AND ") if " < " in part]
+                limit = lambda part: part.split("'", 1)[1].rstrip(")")[:-1].replace("''", "'")
+                return value is not None and all((order(value) < order(limit(part))) != part.startswith("NOT") for part in below)
+            assert sum(map(holds, predicates)) == 1
 
 
 def test_text_column_types_keep_every_column_nullable_text():
