@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exportlens.llm.storage import checkpointed
+from exportlens.llm.storage import stored
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -16,7 +16,7 @@ def components(links: DataFrame) -> DataFrame:
     Minima are pre-aggregated before the shuffle and the joins can be split where a node has very many
     links. NULL ends and self links are ignored; an empty table gives an empty one.
     """
-    edges = checkpointed(
+    edges = stored(
         links.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
         .distinct()
@@ -32,7 +32,7 @@ def components(links: DataFrame) -> DataFrame:
             .distinct()
         )
         lowest = hung.groupBy("node").agg(F.min("root").alias("low"))
-        edges = checkpointed(
+        edges = stored(
             hung.join(lowest, "node").where(F.col("root") != F.col("low"))
             .select(F.col("root").alias("node"), F.col("low").alias("root"))
             .union(lowest)

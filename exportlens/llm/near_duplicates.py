@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from exportlens.llm.graph import components
-from exportlens.llm.storage import checkpointed
+from exportlens.llm.storage import rows_with, stored
 from exportlens.llm.words import Words, blocks, mix, split_words, windows
 
 SHINGLE_WORDS = 5
@@ -55,11 +55,11 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     give one row (one for each distinct set if their texts differ). An empty table gives an empty one.
     """
     docs = docs.select("doc_id", "text")
-    sketches = checkpointed(
+    sketches = stored(
         docs.mapInArrow(_sketch, "doc_id long, n_shingles long, low long, high long, tokens array<int>")
     )
     same = ["low", "high", "n_shingles"]
-    sets = checkpointed(
+    sets = stored(
         sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens"))
     )
     groups = _groups(docs, sets.select("id", "tokens"))
@@ -74,24 +74,25 @@ def _groups(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, root) for every set that is linked to another."""
     trees = sets.select("id", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token"))
     rows = trees.select(F.xxhash64("tree", "token").alias("path"), "id")
-    marks = checkpointed(sets.mapInArrow(_marks, "id long, m0 long, m1 long, m2 long, m3 long"))
+    marks = stored(sets.mapInArrow(_marks, "id long, m0 long, m1 long, m2 long, m3 long"))
     groups = sets.select(F.col("id").alias("node"), F.col("id").alias("root")).limit(0)
     few = F.col("outsiders") <= FEW_OUTSIDERS
     shingles = None
     for depth in count():
-        nodes = checkpointed(_unconnected(rows, groups))
+        nodes = stored(_unconnected(rows, groups))
         if nodes.isEmpty():
             return groups
-        pairs = checkpointed(_alike(_pairs(nodes, few if depth < DEEPEST else F.lit(True)), marks))
+        pairs = stored(_alike_pairs(nodes, few if depth < DEEPEST else F.lit(True), marks))
         if shingles is None:  # sets compared later on are all in large nodes now
-            ids = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(nodes.where(~few).select("id")).distinct()
-            shingles = checkpointed(docs.join(ids, "doc_id", "left_semi").mapInArrow(_shingle_sets, "id long, shingles binary"))
+            ids = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).union(nodes.where(~few).select("id")).distinct())
+            shingles = stored(rows_with(docs, "doc_id", ids, ids.count()).mapInArrow(_shingle_sets, "id long, shingles binary"))
         nearest = pairs.groupBy("b").agg(F.min("a").alias("a")).select("a", "b")
         for some in (nearest, pairs):
-            links = checkpointed(_linked(_apart(some, groups), shingles))
-            if not links.isEmpty():
+            apart = stored(_apart(some, groups))
+            if number := apart.count():
+                links = stored(_linked(apart, number, shingles))
                 groups = components(links.union(groups.select("node", "root")))
-        large = checkpointed(_unconnected(nodes.where(~few).select("path", "id"), groups))
+        large = stored(_unconnected(nodes.where(~few).select("path", "id"), groups))
         if depth == DEEPEST or large.isEmpty():
             return groups
         rows = large.where(few).select("path", "id").union(_branches(large.where(~few), sets))
@@ -108,23 +109,20 @@ def _unconnected(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.join(nodes.where("outsiders > 0"), "path")
 
 
-def _pairs(nodes: DataFrame, few) -> DataFrame:
-    """Unconnected pairs a < b to compare: with few sets outside its main group, all of a node; else each set with the first."""
-    outside = nodes.where(few & F.expr("root != main")).select("path", F.col("id").alias("other"), F.col("root").alias("other_root"))
-    every = nodes.where(few).join(outside, "path").where("root != other_root").select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
-    return every.union(nodes.where(~few & F.expr("id > first")).select("first", "id")).distinct()
-
-
-def _alike(pairs: DataFrame, marks: DataFrame) -> DataFrame:
-    """The pairs whose sketches don't rule out a link: most marks of four bits are the same."""
+def _alike_pairs(nodes: DataFrame, few, marks: DataFrame) -> DataFrame:
+    """Unconnected pairs a < b to compare: with few sets outside its main group, these with all of a node; else each set
+    with the node's first. Pairs whose sketches rule out a link are left out: most marks of four bits must be the same."""
     def different(name: str):
-        bits = F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))
+        bits = F.col(name).bitwiseXOR(F.col(f"other_{name}"))
         pairs_of_bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
         return F.bit_count(pairs_of_bits.bitwiseOR(F.shiftrightunsigned(pairs_of_bits, 2)).bitwiseAND(F.lit(0x1111111111111111)))
 
-    total = different("m0") + different("m1") + different("m2") + different("m3")
-    sides = pairs.alias("p").join(marks.alias("b"), F.expr("p.b = b.id")).join(marks.alias("a"), F.expr("p.a = a.id"))
-    return sides.where(total <= MOST_DIFFERENT_MARKS).select("p.a", "p.b")
+    sets = nodes.join(marks, "id")
+    others = sets.where(F.when(few, F.expr("root != main")).otherwise(F.expr("id = first")))
+    others = others.select("path", *(F.col(c).alias(f"other_{c}") for c in ("id", "root", "m0", "m1", "m2", "m3")))
+    alike = different("m0") + different("m1") + different("m2") + different("m3") <= MOST_DIFFERENT_MARKS
+    pairs = sets.join(others, "path").where(F.expr("root != other_root") & alike)
+    return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
 
 
 def _apart(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -146,11 +144,13 @@ def _branches(nodes: DataFrame, sets: DataFrame) -> DataFrame:
     return nodes.join(sets, "id").select(F.explode(F.array_distinct(children)).alias("path"), "id")
 
 
-def _linked(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """The pairs whose full sets are similar enough."""
-    a = shingles.select(F.col("id").alias("a"), F.col("shingles").alias("a_set"))
-    b = shingles.select(F.col("id").alias("b"), F.col("shingles").alias("b_set"))
-    return pairs.join(b, "b").join(a, "a").mapInArrow(_compare, "a long, b long")
+def _linked(pairs: DataFrame, number: int, shingles: DataFrame) -> DataFrame:
+    """Those of so many pairs whose full sets are similar enough."""
+    def sets(side: str) -> DataFrame:
+        own = rows_with(shingles, "id", pairs.select(F.col(side).alias("id")), number)
+        return own.select(F.col("id").alias(side), F.col("shingles").alias(f"{side}_set"))
+
+    return pairs.join(sets("b"), "b").join(sets("a"), "a").mapInArrow(_compare, "a long, b long")
 
 
 def shingle_hashes(texts: pa.Array) -> Words:
