@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 BOM = "\ufeff"
 
+# A key counts as hot only with more than this share of its side's rows, so a side has fewer hot keys than 10,000.
+HOT_SHARE = 10_000
+
 
 def detect_key(columns: Sequence[str], token: str = "Id") -> str | None:
     """First column name, in schema order, containing ``token`` (case counts).
@@ -42,7 +45,7 @@ def _text(df: DataFrame, name: str):
 
 
 def join_inner(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-               hot_rows: int | None = None, max_hot_keys: int = 10_000) -> DataFrame:
+               hot_rows: int | None = None) -> DataFrame:
     """Inner equi-join on exact text keys; duplicates on both sides multiply.
 
     With ``hot_rows`` set, keys holding at least that many rows on either
@@ -50,58 +53,49 @@ def join_inner(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
     picks broadcast or sort-merge and splits skewed partitions itself.
     """
     if hot_rows is not None:
-        return salted_inner_join(left, right, left_key, right_key, hot_rows, max_hot_keys)
+        return salted_inner_join(left, right, left_key, right_key, hot_rows)
     return left.join(right, _text(left, left_key) == _text(right, right_key), "inner")
 
 
-def _heavy_keys(df: DataFrame, key, side: str, hot_rows: int, max_hot_keys: int) -> DataFrame:
+def _hot_keys(df: DataFrame, key, side: str, hot_rows: int) -> DataFrame:
+    """Keys with more than ``hot_rows`` rows and more than the hot share, with the number of salts for them."""
+    many = max(hot_rows, df.count() // HOT_SHARE)
     return (df.select(key.alias("_hot_key")).where(F.col("_hot_key").isNotNull())
-            .groupBy("_hot_key").count()
-            .where(F.col("count") >= F.lit(hot_rows))
-            .orderBy(F.col("count").desc()).limit(max_hot_keys)
-            .select("_hot_key", F.lit(side).alias("_side"), "count"))
-
-
-def _salted_side(df: DataFrame, key, hot: DataFrame, side: str, prefix: str) -> DataFrame:
-    """Adds ``{prefix}_key`` and ``{prefix}_salt``. On the side split for a hot
-    key each row gets one salt (round-robin by its position in the input
-    partition); on the other side each row is repeated once per salt."""
-    salts = F.coalesce(F.col("_salts"), F.lit(1)).cast("long")
-    split = F.coalesce(F.col("_split") == F.lit(side), F.lit(False))
-    salt = F.explode(F.when(split, F.array(F.pmod(F.monotonically_increasing_id(), salts)))
-                     .otherwise(F.sequence(F.lit(0).cast("long"), salts - 1)))
-    return (df.withColumn(f"{prefix}_key", key)
-            .join(hot, F.col(f"{prefix}_key") == hot["_hot_key"], "left")
-            .withColumn(f"{prefix}_salt", salt)
-            .drop("_hot_key", "_salts", "_split"))
+            .groupBy("_hot_key").count().where(F.col("count") > many)
+            .select("_hot_key", F.ceil(F.col("count") / many).alias(f"_{side}_salts")))
+
+
+def _salted_side(df: DataFrame, key, hot: DataFrame, side: str, other: str) -> DataFrame:
+    """Adds the key, one salt of the side's own for each row (by its position in
+    the input partition), and a copy of the row for each salt of the other side."""
+    own, others = (F.coalesce(f"_{s}_salts", F.lit(1)).cast("long") for s in (side, other))
+    return (df.withColumn(f"_{side}_key", key)
+            .join(hot, F.col(f"_{side}_key") == hot["_hot_key"], "left")
+            .withColumn(f"_{side}_own", F.pmod(F.monotonically_increasing_id(), own))
+            .withColumn(f"_{side}_copy", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)))
+            .drop("_hot_key", "_left_salts", "_right_salts"))
 
 
 def salted_inner_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                      hot_rows: int = 1_000_000, max_hot_keys: int = 10_000) -> DataFrame:
+                      hot_rows: int = 1_000_000) -> DataFrame:
     """Inner join that spreads every hot key over several tasks.
 
-    A key holding ``n >= hot_rows`` rows on either side (a shared guest
-    account, a block of copies of one row) gets ``ceil(n / hot_rows)`` salts.
-    The side where the key is heavier is split: its rows are dealt round-robin
-    over the salts; the other side's rows for that key are repeated once per
-    salt. Each (key, salt) task then sees about ``hot_rows`` rows of the split
-    side. Other keys join normally with salt 0. Each side's hot-key list is
-    cut to its ``max_hot_keys`` heaviest keys, which bounds the broadcast;
-    keys beyond it still join exactly, only unsalted. The salt comes from the
-    row's position in its input partition, which a re-run of the same scan
+    A key holding more than ``hot_rows`` rows on a side (a shared guest account,
+    a block of copies of one row) gets one salt for so many rows of that side.
+    The side's rows are dealt over its salts, and the other side's rows for the
+    key are repeated once per salt. A key hot on both sides is dealt both ways,
+    so each task sees about ``hot_rows`` rows of either. Other keys join with
+    salt 0. Keys with less than a 10,000th of a side's rows are never hot, which
+    bounds the broadcast list of hot keys whatever the data. The salt comes from
+    the row's position in its input partition, which a re-run of the same scan
     reproduces, so lost tasks recompute the same rows.
     """
     lk, rk = _text(left, left_key), _text(right, right_key)
-    heavy = (_heavy_keys(left, lk, "left", hot_rows, max_hot_keys)
-             .unionByName(_heavy_keys(right, rk, "right", hot_rows, max_hot_keys)))
-    hot = F.broadcast(heavy.groupBy("_hot_key").agg(
-        F.max_by("_side", "count").alias("_split"),
-        F.ceil(F.max("count") / F.lit(hot_rows)).cast("int").alias("_salts")))
-    lft = _salted_side(left, lk, hot, "left", "_l")
-    rgt = _salted_side(right, rk, hot, "right", "_r")
-    joined = lft.join(rgt, (F.col("_l_key") == F.col("_r_key"))
-                      & (F.col("_l_salt") == F.col("_r_salt")), "inner")
-    return joined.drop("_l_key", "_l_salt", "_r_key", "_r_salt")
+    hot = F.broadcast(_hot_keys(left, lk, "left", hot_rows).join(_hot_keys(right, rk, "right", hot_rows), "_hot_key", "full"))
+    joined = _salted_side(left, lk, hot, "left", "right").join(
+        _salted_side(right, rk, hot, "right", "left"),
+        F.expr("_left_key = _right_key AND _left_own = _right_copy AND _left_copy = _right_own"), "inner")
+    return joined.drop(*[f"_{side}_{name}" for side in ("left", "right") for name in ("key", "own", "copy")])
 
 
 def join_detected_key(left: DataFrame, right: DataFrame, token: str = "Id",

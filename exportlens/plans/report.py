@@ -62,57 +62,42 @@ def series_from_crosstab(ct: DataFrame, null_label: str = NULL_LABEL,
 
     With ``group_cols`` (a folder, an export date) each group gets its own
     series and its own choice of dimension; groups without kept pairs give no
-    rows. Both candidate series come from the same small cross-tab; a window
-    over their union (a handful of bars per group) picks one, so the data is
-    read once and no cross join is needed.
+    rows. Every row of the cross-tab adds to one gender bar and to the age
+    buckets, so one aggregation gives both candidate series and the data is
+    read once; a window over a group's bars picks one of them.
     """
     groups = [F.col(f"`{g}`") for g in group_cols]
-    # One rollup gives both levels: per (group, gender) and per group; the
-    # cross-tab is therefore read once.
-    rolled = ct.rollup(*groups, "gender").agg(
-        F.grouping_id().alias("_gid"), F.sum("total").alias("total"),
-        F.sum("pairs").alias("_all_pairs"),
-        F.max(F.col("gender").isNotNull()).alias("_has_gender"),
-        *bucket_columns(F.col("position"), F.col("total")))
-    gender_rows = (rolled.where(F.col("_gid") == 0)
-                   .select(*groups, F.lit("gender").alias("dimension"),
-                           F.col("gender").alias("_key"),
-                           F.lit(None).cast("int").alias("_bpos"), "total",
-                           F.lit(None).cast("boolean").alias("_has_gender"),
-                           F.lit(None).cast("long").alias("_all_pairs")))
-    if group_cols:
-        wide = rolled.where(F.col("_gid") == 1)
-    else:
-        # A global aggregate always yields its one row, even with no kept pair,
-        # so the empty case still reaches the check below.
-        wide = ct.agg(F.sum("pairs").alias("_all_pairs"),
-                      F.max(F.col("gender").isNotNull()).alias("_has_gender"),
-                      *bucket_columns(F.col("position"), F.col("total")))
-    age_rows = (stack_buckets(wide, list(group_cols) + ["_all_pairs", "_has_gender"])
-                .select(*groups, F.lit("age_bucket").alias("dimension"),
-                        F.col("age_bucket").alias("_key"), F.col("position").alias("_bpos"),
-                        F.col("total").cast("decimal(38,6)").alias("total"),
-                        "_has_gender", "_all_pairs"))
+    value = F.col("total").cast("decimal(38,6)")
+    if fail_empty and not group_cols:  # a row without pairs, so that an empty table reaches the check below
+        none = ct.sparkSession.range(1).select(F.lit(None).cast("string").alias("gender"), F.lit(None).cast("int").alias("position"),
+                                               F.lit(0).cast("bigint").alias("pairs"), F.lit(0).cast("decimal(38,6)").alias("total"))
+        ct = ct.select("gender", "position", "pairs", value.alias("total")).unionByName(none)
+
+    def bar(dimension: str, key: Column, place: Column, total: Column) -> Column:
+        return F.struct(F.lit(dimension).alias("dimension"), key.cast("string").alias("_key"),
+                        place.cast("int").alias("_bpos"), total.alias("total"), F.col("pairs").alias("_pairs"))
+
+    bars = [bar("gender", F.col("gender"), F.lit(None), value)]
+    bars += [bar("age_bucket", F.lit(label), F.lit(place),
+                 F.when(F.col("position") == place, value).otherwise(F.lit(0).cast("decimal(38,6)")))
+             for place, (label, _low, _high) in enumerate(AGE_BUCKETS, 1)]
+    both = (ct.select(*groups, F.explode(F.array(*bars)).alias("_bar")).select(*groups, "_bar.*")
+            .groupBy(*groups, "dimension", "_key", "_bpos")
+            .agg(F.sum("total").alias("total"), F.sum("_pairs").alias("_pairs")))
     per_group = Window.partitionBy(*groups)
-    both = (gender_rows.unionByName(age_rows)
-            .withColumn("_has_gender", F.max("_has_gender").over(per_group))
-            .withColumn("_all_pairs", F.max("_all_pairs").over(per_group)))
-    chosen = both.where(F.when(F.coalesce(F.col("_has_gender"), F.lit(False)),
-                               F.col("dimension") == "gender")
-                        .otherwise(F.col("dimension") == "age_bucket"))
-    if not fail_empty:
-        chosen = chosen.where(F.coalesce(F.col("_all_pairs"), F.lit(0)) > 0)
-    order = per_group.orderBy(F.col("_bpos").asc_nulls_last(), F.col("_key").asc_nulls_last())
-    no_pairs = F.coalesce(F.col("_all_pairs"), F.lit(0)) == 0
-    total = F.col("total").cast("double")
+    gender_bar = (F.col("dimension") == "gender") & (F.col("_pairs") > 0)
+    both = (both.withColumn("_has_gender", F.max(gender_bar & F.col("_key").isNotNull()).over(per_group))
+            .withColumn("_all_pairs", F.max("_pairs").over(per_group)))
+    chosen = both.where(F.when(F.col("_has_gender"), gender_bar).otherwise(F.col("dimension") == "age_bucket"))
     if fail_empty:  # as a filter it also fails where the totals aren't read, as in count()
         failed = F.raise_error(F.lit(EMPTY_MESSAGE)).cast("boolean")
-        chosen = chosen.where(F.when(no_pairs, failed).otherwise(F.lit(True)))
+        chosen = chosen.where(F.when(F.col("_all_pairs") == 0, failed).otherwise(F.lit(True)))
+    order = per_group.orderBy(F.col("_bpos").asc_nulls_last(), F.col("_key").asc_nulls_last())
     return chosen.select(
         *groups, "dimension",
         F.row_number().over(order).cast("int").alias("position"),
         F.coalesce(F.col("_key"), F.lit(null_label)).alias("label"),
-        total.alias("total"))
+        F.col("total").cast("double").alias("total"))
 
 
 def order_total_report(customers: DataFrame, orders: DataFrame, customer_key: str | None = None,
@@ -178,18 +163,18 @@ def distinct_customers_by_gender(customers: DataFrame, orders: DataFrame,
                                         F.sum("pairs").alias("pairs"))
 
 
-def weighted_cumulative(hist: DataFrame, group: str, value: str, weight: str,
-                        parts: int | None = None) -> DataFrame:
+def weighted_cumulative(hist: DataFrame, group: str, value: str, weight: str) -> DataFrame:
     """Adds ``_cum`` (weight of rows with a value at or below this one in the
     group) and ``_n`` (the group's total weight) to a weighted histogram.
 
-    The histogram is range-partitioned on (group, value), so a large group is
-    spread over many tasks. Each task sums within its slice; one small row per
-    (slice, group) gives the offsets of earlier slices, which are joined back.
+    Values are cut into slices that grow with their magnitude (256 for each
+    doubling), so a large group is spread over many tasks. A value alone names
+    its slice, whichever task or attempt computes it. Sums run within a slice;
+    one small row per (slice, group) gives the offsets of earlier slices, which
+    are joined back.
     """
-    parts = parts or int(hist.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (hist.repartitionByRange(parts, group, value)
-              .withColumn("_slice", F.spark_partition_id()))
+    size = F.floor(F.log2(F.abs(F.col(value)).cast("double") + 1) * 256)
+    ranged = hist.withColumn("_slice", F.when(F.col(value) < 0, -size).otherwise(size))
     in_slice = Window.partitionBy("_slice", group)
     ranged = (ranged.withColumn("_lcum", F.sum(weight).over(
                   in_slice.orderBy(value).rowsBetween(Window.unboundedPreceding, 0)))

@@ -12,11 +12,13 @@ How it runs, all inside Spark with built-in functions:
    CR stays visible and a quoted CRLF is kept as written. Each line carries
    its file, the start of its input split and its row id, which together give
    file order.
-2. A record starts on a line whose preceding quote count (within the file) is
-   even. That count is a prefix sum computed in two levels: within each split
-   (a window bounded by the split size) and across a file's splits (a window
-   over one small row per split), so a large file is processed by many tasks
-   and a record crossing a split boundary is still found.
+2. A record starts on a line that begins outside quotes. Only a quote at the
+   start of a cell opens a quoted cell (``5" pipe`` is plain text), so each line
+   says where it ends for either way it may begin. These answers are combined
+   in two levels: within each split (a window bounded by the split size) and
+   across a file's splits (a window over one small row per split), so a large
+   file is processed by many tasks and a record crossing a split boundary is
+   still found.
 3. Lines of multi-line records are grouped per record; single-line records,
    the vast majority, need no grouping.
 4. Cells are split with one regular expression and unquoted.
@@ -30,10 +32,17 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-
-# One cell after a leading comma: a quoted cell (with "" inside) or plain text.
-CELL_REGEX = r',("(?:[^"]++|"")*+"|[^,]*+)'
-QUOTED_CELL_REGEX = r'^"(?:[^"]++|"")*+"$'
+from pyspark.sql.window import WindowSpec
+
+# What stands between a cell's opening quote and the closing one; "" is a quote.
+QUOTED_TEXT = r'(?:[^"]++|"")*+'
+# A cell that ends on its line: quoted, with any text after the closing quote kept, or plain.
+WHOLE_CELL = rf'(?:"{QUOTED_TEXT}"[^,]*+|(?!")[^,]*+)'
+# Lines that end inside a quoted cell, when they begin outside or inside one.
+OPENS_REGEX = rf'^\uFEFF?+(?:{WHOLE_CELL},)*+"{QUOTED_TEXT}\z'
+STAYS_OPEN_REGEX = rf'^{QUOTED_TEXT}(?:"[^,]*+,(?:{WHOLE_CELL},)*+"{QUOTED_TEXT})?+\z'
+# One cell of a record after a leading comma; a quote left open runs to the record's end.
+CELL_REGEX = rf',("{QUOTED_TEXT}(?:"[^,]*+)?+|[^,]*+)'
 BOM = "\ufeff"
 
 
@@ -73,6 +82,21 @@ def _regex_escape(text: str) -> str:
     return "".join("\\" + ch if ch in r".^$*+?()[]{}|\/" else ch for ch in text)
 
 
+def _inside_before(lines: DataFrame, ends: tuple[Column, Column], before: WindowSpec) -> DataFrame:
+    """Adds ``_in0`` and ``_in1``: whether a row begins inside quotes (1) or not (0), if the window's first row
+    begins outside or inside. ``ends`` tells the same of each row's end.
+
+    The last row that ends alike either way settles it, but for the rows since that swap the two.
+    """
+    from0, from1 = ends
+    swaps = F.coalesce(F.sum(F.when(from0 > from1, 1).otherwise(0)).over(before), F.lit(0))
+    settled = F.last(F.when(from0 == from1, (from0 + F.col("_swaps")) % 2), ignorenulls=True).over(before)
+    lines = lines.withColumn("_swaps", swaps).withColumn("_settled", settled)
+    for start in (0, 1):
+        lines = lines.withColumn(f"_in{start}", (F.coalesce("_settled", F.lit(start)) + F.col("_swaps")) % 2)
+    return lines.drop("_swaps", "_settled")
+
+
 def records(lines: DataFrame, key_cols: list[str], staged: bool = False) -> DataFrame:
     """Assemble CSV records from ordered lines and split them into cells.
 
@@ -88,15 +112,15 @@ def records(lines: DataFrame, key_cols: list[str], staged: bool = False) -> Data
     (``spark.checkpoint.dir``), and the checkpointed records are returned.
     """
     keys = [F.col(k) for k in key_cols]
-    quotes = F.length("_text") - F.length(F.regexp_replace("_text", '"', ""))
     stripped = F.regexp_replace("_text", "\r\\z", "")
     local = Window.partitionBy(*keys, "_block").orderBy("_idx")
-    local_before = local.rowsBetween(Window.unboundedPreceding, -1)
-    lines = (lines.withColumn("_q", quotes)
-             .withColumn("_nb", F.length(stripped) > 0)
-             .withColumn("_lpar", F.coalesce(F.sum("_q").over(local_before), F.lit(0)) % 2))
-    even_start = F.when((F.col("_lpar") == 0) & F.col("_nb"), 1).otherwise(0)
-    odd_start = F.when((F.col("_lpar") == 1) & F.col("_nb"), 1).otherwise(0)
+    quoted = F.contains("_text", F.lit('"'))
+    lines = (lines.withColumn("_e0", F.when(quoted & F.col("_text").rlike(OPENS_REGEX), 1).otherwise(0))
+             .withColumn("_e1", F.when(~quoted | F.col("_text").rlike(STAYS_OPEN_REGEX), 1).otherwise(0))
+             .withColumn("_nb", F.length(stripped) > 0))
+    lines = _inside_before(lines, (F.col("_e0"), F.col("_e1")), local.rowsBetween(Window.unboundedPreceding, -1))
+    even_start = F.when((F.col("_in0") == 0) & F.col("_nb"), 1).otherwise(0)
+    odd_start = F.when((F.col("_in1") == 0) & F.col("_nb"), 1).otherwise(0)
     lines = (lines.withColumn("_s0", F.sum(even_start).over(local))
              .withColumn("_s1", F.sum(odd_start).over(local)))
     kept: list[DataFrame] = []
@@ -104,22 +128,28 @@ def records(lines: DataFrame, key_cols: list[str], staged: bool = False) -> Data
         lines = lines.persist(StorageLevel.MEMORY_AND_DISK)
         kept.append(lines)
 
-    splits = lines.groupBy(*keys, "_block").agg(F.sum("_q").alias("_bq"),
+    def end(start: str) -> Column:
+        return F.when(F.col(start) == 0, F.col("_e0")).otherwise(F.col("_e1"))
+
+    splits = lines.groupBy(*keys, "_block").agg(F.max_by(end("_in0"), "_idx").alias("_x0"),
+                                                F.max_by(end("_in1"), "_idx").alias("_x1"),
                                                 F.sum(even_start).alias("_b0"),
                                                 F.sum(odd_start).alias("_b1"))
     per_file = Window.partitionBy(*keys).orderBy("_block")
     before = per_file.rowsBetween(Window.unboundedPreceding, -1)
-    splits = (splits.withColumn("_par", F.coalesce(F.sum("_bq").over(before), F.lit(0)) % 2)
+    splits = (_inside_before(splits, (F.col("_x0"), F.col("_x1")), before)
+              .withColumnRenamed("_in0", "_par")
               .withColumn("_bs", F.when(F.col("_par") == 0, F.col("_b0")).otherwise(F.col("_b1")))
               .withColumn("_soff", F.coalesce(F.sum("_bs").over(before), F.lit(0)))
               .select(*key_cols, "_block", "_par", "_soff"))
 
     placed = lines.join(splits, key_cols + ["_block"])
-    gpar = (F.col("_par") + F.col("_lpar")) % 2
-    is_start = (gpar == 0) & F.col("_nb")
-    is_end = ((gpar + F.col("_q")) % 2) == 0
+    lines_in = F.when(F.col("_par") == 0, F.col("_in0")).otherwise(F.col("_in1"))
+    placed = placed.withColumn("_in", lines_in)
+    is_start = (F.col("_in") == 0) & F.col("_nb")
+    is_end = end("_in") == 0
     rec = F.col("_soff") + F.when(F.col("_par") == 0, F.col("_s0")).otherwise(F.col("_s1"))
-    placed = (placed.where(~((gpar == 0) & ~F.col("_nb")))
+    placed = (placed.where(~((F.col("_in") == 0) & ~F.col("_nb")))
               .select(*key_cols, "_block", "_idx", "_text",
                       is_start.alias("_start"), is_end.alias("_end"), rec.alias("_rec")))
     if staged:
@@ -151,7 +181,8 @@ def split_cells(record: Column) -> Column:
     raw = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(CELL_REGEX), 1)
 
     def one(c: Column) -> Column:
-        inner = F.replace(F.regexp_extract(c, r'(?s)^"(.*)"$', 1), F.lit('""'), F.lit('"'))
-        return F.nullif(F.when(c.rlike(QUOTED_CELL_REGEX), inner).otherwise(c), F.lit(""))
+        inner = F.replace(F.regexp_extract(c, f'^"({QUOTED_TEXT})', 1), F.lit('""'), F.lit('"'))
+        after = F.regexp_extract(c, rf'(?s)^"{QUOTED_TEXT}"(.*)\z', 1)
+        return F.nullif(F.when(c.startswith('"'), F.concat(inner, after)).otherwise(c), F.lit(""))
 
     return F.transform(raw, one)

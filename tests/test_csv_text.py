@@ -16,6 +16,8 @@ FILES = {
         '\ufeffId,Full_Name,Address\r\n1,Ann,"1 Main St, Town"\r\n2, Bob ,"a ""q"", b"\r\n3,Çé,x',
     "exports/2021-09-07/run-1/Orders.csv":
         'Id,Order_Status,Order_Total\n1,COMPLETE\n2,COMPLETE,5,extra\n\n   \n3,"multi\r\nline",7\n',
+    "exports/2021-09-08/run-2/Orders.csv":  # quotes inside plain cells, text after a closing quote
+        'Id,Items\n1,5" pipe\n2,"ab"cd\n3,6" and 7"\n4,"a ""\nb"" c",9"\n5,"x\n5"" y\nz, ""\n"" w"v"\n6,"last, open\nline',
     "exports/2021-09-08/run-2/Order.csv": "Id,Order_Status\n",
     "exports/2021-09-08/run-2/Customers.csv": "",
 }

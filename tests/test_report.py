@@ -128,3 +128,32 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert results[0] == results[1] == results[2]
+
+
+def test_salted_join_deals_a_key_that_is_hot_on_both_sides(spark):
+    left = spark.createDataFrame([("9", i) for i in range(70)] + [("1", 0)], "k string, v int")
+    right = spark.createDataFrame([("9", i) for i in range(50)] + [("1", 1)], "k2 string, w int")
+    salted = rows(salted_inner_join(left, right, "k", "k2", hot_rows=16).select("k", "v", "w"))
+    assert sorted(salted) == sorted([("9", v, w) for v in range(70) for w in range(50)] + [("1", 0, 1)])
+
+
+def test_quantiles_do_not_depend_on_reused_exchanges(spark):
+    # made-up histogram: negative, zero, close and far values, with weights
+    hist = spark.createDataFrame([(1, v, 1 + v % 3) for v in range(-40, 400, 7)] + [(2, 10**9, 5), (2, 0, 1)], "g int, v long, n long")
+    plain = {(g, v): sum(1 + x % 3 for x in range(-40, 400, 7) if x <= v) for g, v in [(1, v) for v in range(-40, 400, 7)]}
+    plain |= {(2, 0): 1, (2, 10**9): 6}
+    before = spark.conf.get("spark.sql.exchange.reuse")
+    try:
+        for reuse in ("true", "false"):
+            spark.conf.set("spark.sql.exchange.reuse", reuse)
+            assert {(r.g, r.v): r._cum for r in report.weighted_cumulative(hist, "g", "v", "n").collect()} == plain
+    finally:
+        spark.conf.set("spark.sql.exchange.reuse", before)
+
+
+def test_report_reads_each_table_once(spark, tables, scratch):
+    for name, table in zip(("customers", "orders"), tables):
+        table.write.parquet(f"{scratch}/{name}")
+    series = report.order_total_report(*(spark.read.parquet(f"{scratch}/{name}") for name in ("customers", "orders")))
+    plan = series._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan parquet") == 2
