@@ -54,7 +54,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url and text, its main text with one line a block.
 
     pages: page_id, url, html; other columns are ignored. Character references are decoded and white space
-    inside a block becomes one space. If a page has an article (or else a main) element, only that is read.
+    inside a block becomes one space. If article elements hold most of a page's text, only these are read, or else its main
+    element if it has one with text outside articles.
     NULL, empty and text-free pages give an empty text. Markup may be broken or cut off anywhere. A repeated page
     counts once towards its site's template. Pages without a URL count as one host.
     """
@@ -106,7 +107,8 @@ def page_blocks(html: str) -> list[tuple[str, list[int]]]:
             text = " ".join(unescape("".join(pieces)).split())
             pieces.clear()
             if text and not stack[-1].left_out:
-                found.append((text, stack[-1].within, [e for e in stack if e.template]))
+                in_main = any(e.tag == "main" for e in stack)
+                found.append((text, stack[-1].within, in_main, [e for e in stack if e.template]))
                 stack[-1].hash = xxhash.xxh3_64_intdigest(text, stack[-1].hash)
                 stack[-1].size += len(text)
 
@@ -156,12 +158,14 @@ def page_blocks(html: str) -> list[tuple[str, list[int]]]:
     pieces.append(html[at:])
     close(1)
     flush()
-    wanted = next((kind for kind in ("article", "main") if any(within == kind for _, within, _ in found)), None)
-    half = sum(len(text) for text, within, _ in found if wanted in (None, within)) / 2
-    return [
-        (text, [_signed(e.hash) for e in parts if e.size < half])
-        for text, within, parts in found if wanted in (None, within)
-    ]
+    size = lambda blocks: sum(len(text) for text, *_ in blocks)
+    articles = [block for block in found if block[1] == "article"]
+    if 2 * size(articles) > size(found):
+        found = articles
+    elif any(within == "main" for _, within, *_ in found):
+        found = [block for block in found if block[2]]
+    half = size(found) / 2
+    return [(text, [_signed(e.hash) for e in parts if e.size < half]) for text, *_, parts in found]
 
 
 def _end_of(tag: str, html: str, at: int) -> int:

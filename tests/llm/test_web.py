@@ -18,6 +18,13 @@ def test_blocks_of_broken_markup():
     assert lines("no markup at all") == ["no markup at all"]
 
 
+def test_teaser_articles_do_not_replace_the_main_text():
+    story, cards = "<p>A long story about the old town", "<article><p>Card 1</article><article><p>Card 2</article>"
+    assert lines(f"<div>{story}</div><div>{cards}</div>") == ["A long story about the old town", "Card 1", "Card 2"]
+    assert lines(f"<p>Date</p><main>{story}</main><div>{cards}</div>") == ["A long story about the old town"]
+    assert lines(f"<p>Date</p><article>{story}</article>") == ["A long story about the old town"]
+
+
 def test_what_a_site_repeats_is_template(spark):
     page = "<div><div class=x9>Read our other stories</div><div><p>The.<p>Story number {} is longer than the rest</div></div>"
     rows = [(i, f"http://a.example/{i}", page.format(i)) for i in range(12)] + [(50, "http://b.example/", page.format(50)), (51, None, None)]
