@@ -25,6 +25,10 @@ ROUNDS = 8
 #: Log likelihood that one more language has to gain, for each of a text's doublings in length.
 PENALTY = 2.0
 UNDETERMINED = "und"
+#: How far a text's mean log probability may lie below its languages' usual one, in standard deviations of a trigram's:
+#: as much as whole texts differ, and more for short texts, whose mean varies with the trigrams they happen to have.
+TEXTS_DIFFER = 0.75
+SHORT_TEXTS_DIFFER = 2.0
 
 _FACTORS = np.random.default_rng(7).integers(0, 2**32, 3, dtype=np.uint32) | np.uint32(1)
 
@@ -37,6 +41,10 @@ class LanguageModel:
         self.seen = counts.sum(axis=1) > 0
         smoothed = counts + 0.5
         self.probabilities = (smoothed / smoothed.sum(axis=0)).astype(np.float32)
+        logs, weights = np.log(self.probabilities), counts / np.maximum(counts.sum(axis=0), 1)
+        #: Mean and standard deviation of a trigram's log probability in the labelled texts of each language.
+        self.usual = (weights * logs).sum(axis=0)
+        self.spread = np.sqrt((weights * (logs - self.usual) ** 2).sum(axis=0))
 
 
 def fit(labelled: DataFrame) -> LanguageModel:
@@ -71,23 +79,22 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in blocks(whole)):
-            yield _predicted(batch, shared.value)
+            yield _predicted(batch, shared.value)[0]
 
     return docs.select("doc_id", "text").mapInArrow(
         predict, "doc_id long, lang_pred string, score double, languages map<string,double>, known double"
     )
 
 
-def in_learned_languages(docs: DataFrame, model: LanguageModel, least_known: float = 0.5) -> DataFrame:
-    """The rows, with all their columns, whose text is in a learned language: it has a letter, and at least this share of its
-    trigrams is known."""
+def in_learned_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """The rows, with all their columns, whose text is in learned languages: it has a letter, and its trigrams are about as
+    likely under its language set as those of the labelled texts are. More labelled texts don't loosen this."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (part for whole in batches for part in blocks(whole)):
-            found = _predicted(batch, shared.value)
-            learned = pc.and_(pc.not_equal(found["lang_pred"], UNDETERMINED), pc.greater_equal(found["known"], least_known))
-            yield batch.filter(learned)
+            found, typical = _predicted(batch, shared.value)
+            yield batch.filter(pc.and_(pc.not_equal(found["lang_pred"], UNDETERMINED), pa.array(typical)))
 
     return docs.mapInArrow(keep, docs.schema)
 
@@ -164,19 +171,31 @@ def _mixtures(counts: np.ndarray, first: np.ndarray, likely: np.ndarray) -> np.n
     return shares
 
 
-def _predicted(batch: pa.RecordBatch, model: LanguageModel) -> pa.RecordBatch:
+def _typical(counts: np.ndarray, first: np.ndarray, likely: np.ndarray, shares: np.ndarray, model: LanguageModel) -> np.ndarray:
+    """Whether each text is about as likely under its language set as labelled texts are."""
+    sizes, n = np.diff(np.append(first, len(counts))), np.add.reduceat(counts, first)
+    mean = np.add.reduceat(counts * np.log((likely * np.repeat(shares, sizes, axis=0)).sum(axis=1)), first) / n
+    usual = (shares * (model.usual + np.log(np.where(shares > 0, shares, 1)))).sum(axis=1)
+    return mean >= usual - shares @ model.spread * (TEXTS_DIFFER + SHORT_TEXTS_DIFFER / np.sqrt(n))
+
+
+def _predicted(batch: pa.RecordBatch, model: LanguageModel) -> tuple[pa.RecordBatch, np.ndarray]:
+    """The rows of identify(), and whether each text is typical of its languages."""
     texts = batch["text"].to_pylist()
     n = len(texts)
     languages, scores, sets, known = [UNDETERMINED] * n, np.zeros(n), [[] for _ in range(n)], np.zeros(n)
+    typical = np.zeros(n, bool)
     owner, bucket = _trigrams(texts)
     if len(owner) and model.languages:
         pairs, counts = np.unique(owner * BUCKETS + bucket, return_counts=True)
         owner, bucket = pairs // BUCKETS, pairs % BUCKETS
         rows, first = np.unique(owner, return_index=True)
-        shares = _mixtures(counts.astype(np.float32), first, model.probabilities[bucket])
+        likely = model.probabilities[bucket]
+        shares = _mixtures(counts.astype(np.float32), first, likely)
+        typical[rows] = _typical(counts, first, likely, shares, model)
         known[rows] = np.add.reduceat(counts * model.seen[bucket], first) / np.add.reduceat(counts, first)
         for row, own in zip(rows.tolist(), shares):
             languages[row], scores[row] = model.languages[own.argmax()], min(1.0, own.max())
             sets[row] = [(model.languages[i], float(own[i])) for i in np.flatnonzero(own)]
     columns = [batch["doc_id"].cast(pa.int64()), pa.array(languages), scores, pa.array(sets, pa.map_(pa.string(), pa.float64())), known]
-    return pa.record_batch(columns, ["doc_id", "lang_pred", "score", "languages", "known"])
+    return pa.record_batch(columns, ["doc_id", "lang_pred", "score", "languages", "known"]), typical

@@ -46,6 +46,16 @@ def test_languages_and_mixtures(spark, table):
     assert in_learned_languages(table(rows), model).columns == table(rows).columns
 
 
+def test_a_quotation_does_not_teach_its_language(spark, table):
+    # Made-up sentences; the Italian one is also quoted in one of the English texts.
+    english = "the weather was nice and they walked through the old town with their friends "
+    italian = "il tempo era bello e camminarono per la vecchia strada prima di tornare a casa "
+    labelled = [(english, "en")] * 300 + [(english + italian, "en")]
+    model = fit(spark.createDataFrame(labelled, "text string, lang string"))
+    rows = [(1, english), (2, italian), (3, "their friends walked through the town"), (4, english * 20 + italian)]
+    assert sorted(r.doc_id for r in in_learned_languages(table(rows), model).collect()) == [1, 3, 4]
+
+
 def test_lists_apply_as_they_stood_at_fetch_time(spark):
     day = lambda n: datetime(2024, 1, n)
     changes = [
