@@ -1,6 +1,7 @@
 """SentencePiece encoding and decoding with a batched Viterbi search in numpy.
 
-A text is cut before every space and around every line break, so each unit is a word with the space before it.
+A text is cut before every run of spaces and around every line break, so each unit is a word with the spaces before it.
+Long units are cut further, but only between characters that no piece has side by side, which changes no segmentation.
 Distinct units of equal length are segmented together: one step advances all of them by a character, hashes the
 substrings that end there, looks them up among the sorted hashes of the pieces, and stores the best predecessor.
 Characters that no piece covers are written as byte pieces, so every text decodes to itself.
@@ -26,8 +27,8 @@ from exportlens.llm.words import blocks, hash_spans, utf8
 
 #: Log probability of a byte piece, below that of any other: bytes are used only where no piece fits.
 BYTE_SCORE = -25.0
-#: Longer units are cut into parts of so many characters, each segmented by itself.
-LONGEST_UNIT = 256
+#: Longer units are cut wherever no piece can span the cut.
+LONG_UNIT = 256
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
@@ -54,6 +55,7 @@ class Pieces:
         order = np.argsort(hashes)
         self.hashes, self.ids, self.scores = hashes[order], own[order], scores[own][order]
         self.longest = max(len(texts[i]) for i in own)
+        self.neighbours = {texts[i][at : at + 2] for i in own for at in range(len(texts[i]) - 1)}
         self.lengths = np.array([len(t) for t in self.texts])
         self.flat = np.frombuffer(b"".join(self.texts), np.uint8)
         self.first = np.cumsum(self.lengths) - self.lengths
@@ -62,7 +64,7 @@ class Pieces:
     def encode_units(self, units: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of each unit's best segmentation, one unit after the other, and their numbers."""
         texts = [unit.decode() for unit in units]
-        parts = [(row, text[at : at + LONGEST_UNIT]) for row, text in enumerate(texts) for at in range(0, len(text), LONGEST_UNIT)]
+        parts = [(row, part) for row, text in enumerate(texts) for part in self._parts(text)]
         by_length = defaultdict(list)
         for place, (_, part) in enumerate(parts):
             by_length[len(part)].append(place)
@@ -75,6 +77,13 @@ class Pieces:
         rows = np.array([row for row, _ in parts])[place]
         return ids[order].astype(np.uint32), np.bincount(rows, minlength=len(units))
 
+    def _parts(self, text: str) -> list[str]:
+        """The text itself, or if it is long, its parts between characters that are neighbours in no piece."""
+        if len(text) <= LONG_UNIT:
+            return [text]
+        cuts = [0, *(at for at in range(1, len(text)) if text[at - 1 : at + 1] not in self.neighbours), len(text)]
+        return [text[start:end] for start, end in zip(cuts, cuts[1:])]
+
     def _segment(self, places: np.ndarray, codes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(place, position, id) of the pieces of equally long units, given as rows of code points."""
         n, length = codes.shape
@@ -103,7 +112,9 @@ class Pieces:
         """The ids of all texts and where each text's begin. A space is put before every text, as the library does."""
         data, bounds = utf8(pc.binary_join_element_wise(" ", pc.fill_null(texts.cast(pa.string()), ""), ""))
         line = data == 10
-        begins = line | (data == 32)
+        space = data == 32
+        begins = line | space
+        begins[1:] &= ~(space[1:] & space[:-1])
         begins[1:] |= line[:-1]
         begins[bounds[:-1]] = True
         starts = np.flatnonzero(begins)

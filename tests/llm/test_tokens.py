@@ -1,6 +1,7 @@
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -59,3 +60,19 @@ def test_segmentation_is_the_most_likely_one(prose, folder):
             for start in range(end):
                 best[end] = max(best[end], best[start] + scores.get(unit[start:end].encode(), -1e9))
         assert sum(scores[table.texts[i]] for i in own) == pytest.approx(best[-1])
+
+
+def test_runs_of_spaces_and_long_units_are_segmented_as_a_whole(prose, folder):
+    table = pieces.Pieces(f"{folder}/piece_bpe_32k.model")
+    scores = {table.texts[i]: s for i, s in zip(table.ids, table.scores)}
+    for text in ("if x:\n        return  y", prose(150, 4).replace(" ", ""), "漢字かな" * 90 + "the" * 99):
+        ids, _ = table.encode(pa.array([text]))
+        whole = f" {text}"
+        best = [0.0] + [-1e9] * len(whole)
+        for end in range(1, len(whole) + 1):
+            best[end] = best[end - 1] + pieces.BYTE_SCORE
+            for start in range(max(0, end - table.longest), end):
+                best[end] = max(best[end], best[start] + scores.get(whole[start:end].encode(), -1e9))
+        plain = set(table.ids.tolist())
+        unknown = sum(byte & 0xC0 != 0x80 for byte in (table.texts[i][0] for i in ids if i not in plain))  # characters written as bytes
+        assert sum(scores[table.texts[i]] for i in ids if i in plain) + pieces.BYTE_SCORE * unknown == pytest.approx(best[-1])
