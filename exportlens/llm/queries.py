@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exportlens.llm import pieces
+from exportlens.llm import merkle, pieces, toxicity
+from exportlens.llm.alignment import align, with_link_counts
 from exportlens.llm.decontamination import contamination
 from exportlens.llm.html_text import main_text
 from exportlens.llm.language import fit, identify
@@ -92,3 +93,36 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def passages_by_document(spark: SparkSession, folder: str) -> DataFrame:
     """Passages that a document shares with others."""
     return repeated_passages(_read(spark, folder, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle manifest of all documents, and what it says of a copy in which a seventh of them has another n_chars."""
+    docs = _read(spark, folder, "documents")
+    digest = lambda n_chars: merkle.leaf(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    rows = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), F.when(changed, digest(F.col("n_chars") + 1)).alias("copy"))
+    found = merkle.manifest(rows, part="lang", key="doc_id", leaf="leaf")
+    found = found.withColumn("folded_root", merkle.folded(F.coalesce("copy", "leaf"), F.col("siblings")))
+    return found.select(
+        "doc_id", "leaf", "subroot", "root", merkle.proof_digest(F.col("siblings")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece tokenizer match in every document, and how usual these matches are."""
+    aligned = align(_read(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2(F.col("groups").cast("binary"), 256))
+    found = with_link_counts(aligned.withColumn("groups_sha256", digest).drop("groups"))
+    return found.select(
+        "doc_id", F.col("n_first").alias("n_a"), F.col("n_second").alias("n_b"), "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document and its offending sentences, from a model that has not seen a third of the labels."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    docs = _read(spark, folder, "documents")
+    model = toxicity.fit(docs, _read(spark, folder, "labels").where(~held_out))
+    found = toxicity.toxicity(docs, model)
+    return found.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "sentences")
