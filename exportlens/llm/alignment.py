@@ -10,6 +10,7 @@ each of which is encoded by the tokenizers themselves and remembered.
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from functools import cache
 from itertools import chain
@@ -29,6 +30,12 @@ from exportlens.llm.words import blocks, hash_spans, utf8
 #: Pairs of ids with at least this share of all links are sent to all executors: by that share, 100,000 pairs at most.
 COMMON = 1 / 100_000
 
+#: Words given to the tokenizers together; their answers take some kilobytes a word.
+WORDS_AT_ONCE = 5_000
+
+#: Text aligned at once; it takes some hundred times its size in memory.
+BLOCK_BYTES = 1 << 20
+
 #: What follows an id in the list of groups, as the last two bits of its entry: more ids of the first tokenizer, those of the
 #: second, more of these, or the next group.
 SEPARATORS = b",|,;"
@@ -118,6 +125,10 @@ class Aligner:
 
     def _align_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The entries of each word's groups, one word after the other, and their numbers."""
+        parts = [self._align_some(words[at : at + WORDS_AT_ONCE]) for at in range(0, len(words), WORDS_AT_ONCE)]
+        return tuple(np.concatenate(columns) for columns in zip(*parts))
+
+    def _align_some(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         first = [encoding.ids for encoding in self.first.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)]
         second = self.second.encode([word[1:].decode() for word in words], num_threads=1)  # the library adds the first space
         second = [ids or [self.space] for ids in second]  # but not to an empty text
@@ -175,7 +186,8 @@ def _links_by_text(owner: np.ndarray, first: np.ndarray, second: np.ndarray, tex
 
 @cache
 def _aligner(byte_level: str, pieces: str) -> Aligner:
-    """Loaded once in each worker."""
+    """Loaded once in each worker, which has one core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Aligner(byte_level, pieces)
 
 
@@ -190,7 +202,7 @@ def align(docs: DataFrame, byte_level: str, pieces: str) -> DataFrame:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(byte_level, pieces)
-        for batch in (part for whole in batches for part in blocks(whole)):
+        for batch in (part for whole in batches for part in blocks(whole, most=BLOCK_BYTES)):
             yield pa.record_batch([batch["doc_id"].cast(pa.int64()), *aligner.align(batch["text"])], names)
 
     names = ["doc_id", "n_first", "n_second", "n_groups", "groups", "links"]

@@ -32,12 +32,12 @@ class Words(NamedTuple):
         return np.diff(self.first)
 
 
-def blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Slices of a batch with at most BLOCK_BYTES of text each, or one row."""
+def blocks(batch: pa.RecordBatch, column: str = "text", most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of a batch with at most so many bytes of text each, or one row."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
     start, size = 0, 0
     for row, more in enumerate(sizes):
-        if row > start and size + more > BLOCK_BYTES:
+        if row > start and size + more > most:
             yield batch.slice(start, row - start)
             start, size = row, 0
         size += more
