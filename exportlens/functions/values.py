@@ -70,11 +70,15 @@ def int_or_null(c: Column | str) -> Column:
             .otherwise(plain))
 
 
+def order_date(c: Column | str) -> Column:
+    """A real ``dd/MM/yy`` date, NULL for any other text."""
+    text = _col(c)
+    return F.when(text.rlike(ORDER_DATE_REGEX), F.try_to_date(text, ORDER_DATE_FORMAT))
+
+
 def order_month(c: Column | str) -> Column:
     """First day of the month of a ``dd/MM/yy`` date, NULL for any other text."""
-    text = _col(c)
-    day = F.when(text.rlike(ORDER_DATE_REGEX), F.try_to_date(text, ORDER_DATE_FORMAT))
-    return F.trunc(day, "month")
+    return F.trunc(order_date(c), "month")
 
 
 def blank_to_null(c: Column | str) -> Column:

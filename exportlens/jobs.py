@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from exportlens.operators.aggregates import sum_by_key as _sum_by_key
 from exportlens.operators.relational import blank_to_null as _blank_to_null
 from exportlens.operators.relational import exclude_status as _exclude_status
-from exportlens.plans import deliveries, quality, report
+from exportlens.plans import customers, deliveries, items, quality, report
 from exportlens.session import table_root
 from exportlens.sinks.tables import publish
 from exportlens.sources.tables import (DELIVERIES_TABLE, loaded_customers, loaded_orders,
@@ -22,6 +22,7 @@ from exportlens.sources.tables import (DELIVERIES_TABLE, loaded_customers, loade
 # Keys with at least this many order rows are salted in joins that output pairs.
 HOT_KEY_ROWS = 1_000_000
 QUARANTINE_TOTALS = "quarantine.unparsable_order_totals"
+DASHBOARD = "dashboard.order_cube"
 
 
 def _both(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -155,6 +156,33 @@ def orphan_id_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.orphan_id_candidates(o, c)
 
 
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order value and customers by month, gender and age bucket with all subtotals, published as
+    the catalog table ``dashboard.order_cube``. Fails, and keeps the old table, when nothing is left to report."""
+    cube = report.dashboard_cube(*_both(spark, data_dir))
+    return publish(cube, DASHBOARD, f"{table_root(spark)}/dashboard/order_cube", if_empty=report.EMPTY_MESSAGE)
+
+
+def customer_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer Ids that belong to one person, by shared e-mail addresses."""
+    return customers.identity_groups(loaded_customers(spark, data_dir))
+
+
+def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every ordering customer scored by recency, frequency and value."""
+    return customers.rfm_scores(loaded_orders(spark, data_dir))
+
+
+def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers of each first-order month order again in later months."""
+    return customers.cohort_retention(loaded_orders(spark, data_dir))
+
+
+def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to five items for every customer that buyers of the same items bought."""
+    return items.recommendations(loaded_orders(spark, data_dir))
+
+
 def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay and redelivery flag for every delivered export file."""
     return deliveries.late_deliveries(read_table(spark, data_dir, DELIVERIES_TABLE))

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 
 BOM = "\ufeff"
 
-# A key counts as hot only with more than this share of its side's rows, so a side has fewer hot keys than 10,000.
-HOT_SHARE = 10_000
-
 
 def detect_key(columns: Sequence[str], token: str = "Id") -> str | None:
     """First column name, in schema order, containing ``token`` (case counts).
@@ -58,26 +55,26 @@ def join_inner(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
 
 
 def _hot_keys(df: DataFrame, key, side: str, hot_rows: int) -> DataFrame:
-    """Keys with more than ``hot_rows`` rows and more than the hot share, with the number of salts for them."""
-    many = max(hot_rows, df.count() // HOT_SHARE)
+    """Keys with more than ``hot_rows`` rows, with the number of salts for them."""
     return (df.select(key.alias("_hot_key")).where(F.col("_hot_key").isNotNull())
-            .groupBy("_hot_key").count().where(F.col("count") > many)
-            .select("_hot_key", F.ceil(F.col("count") / many).alias(f"_{side}_salts")))
+            .groupBy("_hot_key").agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > hot_rows)
+            .select("_hot_key", F.ceil(F.col("_rows") / hot_rows).alias(f"_{side}_salts")))
 
 
-def _salted_side(df: DataFrame, key, hot: DataFrame, side: str, other: str) -> DataFrame:
+def _salted_side(df: DataFrame, key, hot: DataFrame, side: str, other: str, distinct: bool) -> DataFrame:
     """Adds the key, one salt of the side's own for each row (by its position in
-    the input partition), and a copy of the row for each salt of the other side."""
+    the input partition, or by its content), and a copy of the row for each salt of the other side."""
     own, others = (F.coalesce(f"_{s}_salts", F.lit(1)).cast("long") for s in (side, other))
+    number = F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]) if distinct else F.monotonically_increasing_id()
     return (df.withColumn(f"_{side}_key", key)
             .join(hot, F.col(f"_{side}_key") == hot["_hot_key"], "left")
-            .withColumn(f"_{side}_own", F.pmod(F.monotonically_increasing_id(), own))
+            .withColumn(f"_{side}_own", F.pmod(number, own))
             .withColumn(f"_{side}_copy", F.explode(F.sequence(F.lit(0).cast("long"), others - 1)))
             .drop("_hot_key", "_left_salts", "_right_salts"))
 
 
 def salted_inner_join(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                      hot_rows: int = 1_000_000) -> DataFrame:
+                      hot_rows: int = 1_000_000, distinct: bool = False) -> DataFrame:
     """Inner join that spreads every hot key over several tasks.
 
     A key holding more than ``hot_rows`` rows on a side (a shared guest account,
@@ -85,15 +82,17 @@ def salted_inner_join(left: DataFrame, right: DataFrame, left_key: str, right_ke
     The side's rows are dealt over its salts, and the other side's rows for the
     key are repeated once per salt. A key hot on both sides is dealt both ways,
     so each task sees about ``hot_rows`` rows of either. Other keys join with
-    salt 0. Keys with less than a 10,000th of a side's rows are never hot, which
-    bounds the broadcast list of hot keys whatever the data. The salt comes from
-    the row's position in its input partition, which a re-run of the same scan
-    reproduces, so lost tasks recompute the same rows.
+    salt 0. The list of hot keys has at most one row for every ``hot_rows`` rows;
+    Spark sends it to all tasks while it is small and joins it like any other table
+    when it is not. The salt comes from the row's position in its input partition,
+    which a re-run of the same scan reproduces, so lost tasks recompute the same rows.
+    The result of a shuffle may come back in another order: there, pass ``distinct``
+    if no two rows are equal, and the salt comes from the row's content.
     """
     lk, rk = _text(left, left_key), _text(right, right_key)
-    hot = F.broadcast(_hot_keys(left, lk, "left", hot_rows).join(_hot_keys(right, rk, "right", hot_rows), "_hot_key", "full"))
-    joined = _salted_side(left, lk, hot, "left", "right").join(
-        _salted_side(right, rk, hot, "right", "left"),
+    hot = _hot_keys(left, lk, "left", hot_rows).join(_hot_keys(right, rk, "right", hot_rows), "_hot_key", "full")
+    joined = _salted_side(left, lk, hot, "left", "right", distinct).join(
+        _salted_side(right, rk, hot, "right", "left", distinct),
         F.expr("_left_key = _right_key AND _left_own = _right_copy AND _left_copy = _right_own"), "inner")
     return joined.drop(*[f"_{side}_{name}" for side in ("left", "right") for name in ("key", "own", "copy")])
 

@@ -110,10 +110,14 @@ def position_sql(y: str) -> str:
             f"WHEN {y} >= 60 AND {y} < 200 THEN 5 END)")
 
 
-def month_sql(d: str) -> str:
+def date_sql(d: str) -> str:
     return (f"(CASE WHEN regexp_full_match({d}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{2}}') THEN "
-            f"CAST(date_trunc('month', try_strptime('20' || substr({d}, 7, 2) || '-' || "
-            f"substr({d}, 4, 2) || '-' || substr({d}, 1, 2), '%Y-%m-%d')) AS DATE) END)")
+            f"CAST(try_strptime('20' || substr({d}, 7, 2) || '-' || "
+            f"substr({d}, 4, 2) || '-' || substr({d}, 1, 2), '%Y-%m-%d') AS DATE) END)")
+
+
+def month_sql(d: str) -> str:
+    return f"CAST(date_trunc('month', {date_sql(d)}) AS DATE)"
 
 
 BUCKETS_SQL = "(VALUES ('<18', 1), ('18-29', 2), ('30-44', 3), ('45-59', 4), ('60+', 5)) AS b(age_bucket, position)"

@@ -254,6 +254,25 @@ def order_trends_by_age_bucket(customers: DataFrame, orders: DataFrame) -> DataF
                                                        "total")
 
 
+def dashboard_cube(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """Kept pairs, distinct customers and value by every subset of month, gender and age bucket.
+
+    The ``by_`` columns tell which dimensions a row is split by. There, NULL is a group of its own (no readable
+    date, unknown gender, no bucket); elsewhere it stands for all. The join gives one row per customer Id and
+    combination of values, so exact distinct counts cost no more than the sums.
+    """
+    bucket, _pos = age_dims(column_or_null(customers, "age"))
+    per_id = pair_totals(customers, orders,
+                         {"gender": column_or_null(customers, "gender"), "age_bucket": bucket,
+                          "_id": F.col(f"`{report_sides(customers, orders)[2]}`")},
+                         {"order_month": order_month(column_or_null(orders, "Order_Datetime"))})
+    dims = ["order_month", "gender", "age_bucket"]
+    cube = per_id.cube(*dims).agg(*[(F.grouping(d) == 0).alias(f"_by_{d}") for d in dims], F.sum("pairs").alias("pairs"),
+                                  F.count_distinct("_id").alias("customers"), F.sum("total").cast("double").alias("total"))
+    return cube.select(F.col("_by_order_month").alias("by_month"), F.col("_by_gender").alias("by_gender"),
+                       F.col("_by_age_bucket").alias("by_age_bucket"), *dims, "pairs", "customers", "total")
+
+
 def kept_pair_rows(customers: DataFrame, orders: DataFrame, hot_rows: int | None = None,
                    keep_status: bool = False, kept_only: bool = True) -> DataFrame:
     """The report query's raw rows: one per (customer row, order row) pair.
@@ -369,6 +388,11 @@ SELECT m.order_month, b.age_bucket, CAST(b.position AS INTEGER) AS position,
                         AND p.position = b.position), 0) AS DOUBLE) AS total
 FROM months m, {BUCKETS_SQL}"""
 
+DASHBOARD_CUBE_SQL = f"""WITH {KEPT_PAIRS_CTE}
+SELECT grouping(order_month) = 0 AS by_month, grouping(gender) = 0 AS by_gender, grouping(age_bucket) = 0 AS by_age_bucket,
+       order_month, gender, age_bucket, count(*) AS pairs, count(DISTINCT customer_id) AS customers, CAST(sum(v) AS DOUBLE) AS total
+FROM kept_pairs GROUP BY CUBE (order_month, gender, age_bucket)"""
+
 JOIN_INNER_SQL = """SELECT c.Id AS customer_id, c.Full_Name, c.age, c.gender, o.Order_Status, o.Order_Total
 FROM customer_export c JOIN order_export o ON c.Id = o.Id"""
 

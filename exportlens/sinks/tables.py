@@ -133,17 +133,23 @@ def load_replace(df: DataFrame, table: str, root: str, on_error: str = "raise")
     return LoadResult(table, rows, "loaded")
 
 
-def publish(df: DataFrame, table: str, root: str, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(df: DataFrame, table: str, root: str, partition_by: Sequence[str] = (),
+            if_empty: str | None = None) -> DataFrame:
     """Write ``df`` as a complete new version of ``table`` and repoint it; return the table.
 
     Used for results (a report series, a quarantine) that must appear whole
-    or not at all: a rerun after a stop simply publishes again.
+    or not at all: a rerun after a stop simply publishes again. With ``if_empty``, a
+    result without rows raises that message and the table keeps its old rows.
     """
     spark = df.sparkSession
     typed = {f.name: f.dataType.simpleString() for f in df.schema.fields}
     ensure_table(spark, table, df.columns, root, partition_by, typed)
     staged = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
-    df.write.partitionBy(*partition_by).parquet(staged)
+    obs = Observation()
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.partitionBy(*partition_by).parquet(staged)
+    if if_empty and not obs.get["rows"]:
+        _remove_own_folder(spark, staged)
+        raise RuntimeError(if_empty)
     spark.sql(f"ALTER TABLE {_quote(table)} SET LOCATION '{staged}'")
     if partition_by:
         spark.sql(f"ALTER TABLE {_quote(table)} RECOVER PARTITIONS")

@@ -3,7 +3,7 @@
 import pytest
 
 from exportlens import jobs
-from exportlens.plans import deliveries, quality, report
+from exportlens.plans import customers, deliveries, items, quality, report
 from duckdb_check import assert_same_bag
 
 PAIRS = {
@@ -36,6 +36,11 @@ PAIRS = {
     "unbucketed_ages": quality.UNBUCKETED_AGES_SQL,
     "unparsable_order_dates": quality.UNPARSABLE_ORDER_DATES_SQL,
     "orphan_id_candidates": quality.ORPHAN_ID_CANDIDATES_SQL,
+    "dashboard_cube": report.DASHBOARD_CUBE_SQL,
+    "customer_identity_groups": customers.IDENTITY_GROUPS_SQL,
+    "customer_rfm_scores": customers.RFM_SCORES_SQL,
+    "customer_cohort_retention": customers.COHORT_RETENTION_SQL,
+    "item_recommendations": items.RECOMMENDATIONS_SQL,
     "late_deliveries": deliveries.LATE_DELIVERIES_SQL,
 }
 
