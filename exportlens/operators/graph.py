@@ -2,19 +2,10 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from exportlens.session import table_root
-
-
-def _written(df: DataFrame, folder: str) -> DataFrame:
-    """The rows, computed once and kept in a file of their own, so that a loop's plan doesn't grow and survives lost executors."""
-    path = f"{folder}/{uuid.uuid4().hex}"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+from exportlens.sinks.tables import written_once
 
 
 def group_by_shared_value(members: DataFrame, member: str, value: str) -> DataFrame:
@@ -28,10 +19,9 @@ def group_by_shared_value(members: DataFrame, member: str, value: str) -> DataFr
     constant factor each time. Both steps take minima, which are combined before the shuffle, and join them back to
     the links, where adaptive execution splits a member with very many neighbours.
     """
-    folder = f"{table_root(members.sparkSession)}/links"
     pairs = members.select(F.col(f"`{member}`").alias("member"), F.col(f"`{value}`").alias("value")).dropna().distinct()
     lowest = pairs.groupBy("value").agg(F.min("member").alias("root"))
-    links = _written(pairs.join(lowest, "value").where("member != root").select("member", "root").distinct(), folder)
+    links = written_once(pairs.join(lowest, "value").where("member != root").select("member", "root").distinct())
     state = None
     while state != (state := _digest(links)):
         both = links.union(links.select("root", "member"))
@@ -39,7 +29,7 @@ def group_by_shared_value(members: DataFrame, member: str, value: str) -> DataFr
         upward = both.join(low, "member").where("root > member").select(F.col("root").alias("member"), F.col("low").alias("root")).distinct()
         low = upward.groupBy("member").agg(F.min("root").alias("low"))
         across = upward.join(low, "member").where("root != low").select(F.col("root").alias("member"), F.col("low").alias("root"))
-        links = _written(across.union(low).distinct(), folder)
+        links = written_once(across.union(low).distinct())
     return links.select(F.col("member").alias(member), "root")
 
 

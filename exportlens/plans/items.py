@@ -7,11 +7,14 @@ from pyspark.sql import functions as F
 
 from exportlens.operators.joins import salted_inner_join
 from exportlens.operators.relational import exclude_status
+from exportlens.sinks.tables import written_once
 
 #: Customers with more items than this have their pairs of items formed by several tasks.
 LARGE_BASKET = 1_000
 #: Items in more baskets than this have these scored by several tasks.
 COMMON_ITEM = 1_000_000
+#: Rows of (customer's item, item bought along with it) that one task adds up.
+ROWS_PER_TASK = 500_000
 
 
 def split_items(orders: DataFrame, *columns: str) -> DataFrame:
@@ -26,22 +29,28 @@ def recommendations(orders: DataFrame, most: int = 5) -> DataFrame:
     An item's score adds up, over all items the customer bought, the number of customers who bought both. Customers are
     exact Id texts; cancelled orders and repeated purchases don't count. Ties go by item text.
 
-    Customers with the same items get the same offers, so these are worked out once for every distinct set of items,
-    which is named by its size and the sums of two hashes.
+    Customers with the same items get the same offers, so these are worked out once for every distinct set of items.
+    Sets count as equal when their sizes and the sums of two hashes are.
     """
-    bought = split_items(exclude_status(orders).where(F.col("Id").isNotNull()), "Id").distinct()
+    bought = written_once(split_items(exclude_status(orders).where(F.col("Id").isNotNull()), "Id").distinct())
     hashes = [F.sum(F.xxhash64("item", F.lit(seed)).cast("decimal(38,0)")) for seed in (1, 2)]
-    customers = bought.groupBy("Id").agg(F.concat_ws(":", F.count(F.lit(1)), *hashes).alias("basket"))
-    baskets = customers.groupBy("basket").agg(F.min("Id").alias("Id"), F.count(F.lit(1)).alias("customers"))
-    contents = bought.join(baskets, "Id").select("basket", "customers", "item")
-    together = (salted_inner_join(contents, contents.select(F.col("basket").alias("same"), F.col("item").alias("other")), "basket", "same", LARGE_BASKET, distinct=True)
-                .where("item != other").groupBy("item", "other").agg(F.sum("customers").alias("together")))
-    scores = (salted_inner_join(contents.select("basket", F.col("item").alias("owned")), together, "owned", "other", COMMON_ITEM, distinct=True)
-              .groupBy("basket", "item").agg(F.sum("together").alias("score"))
-              .join(contents.select("basket", "item"), ["basket", "item"], "left_anti"))
+    sets = bought.groupBy("Id").agg(F.struct(F.count(F.lit(1)), *hashes).alias("items"))
+    baskets = sets.groupBy("items").agg(F.min("Id").alias("basket"), F.count(F.lit(1)).alias("customers"))
+    customers = written_once(sets.join(baskets, "items").select("Id", "basket", "customers"))
+    contents = written_once(customers.where("Id = basket").join(bought, "Id").select("basket", "customers", "item"))
+    together = written_once(
+        salted_inner_join(contents, contents.select(F.col("basket").alias("same"), F.col("item").alias("other")), "basket", "same", LARGE_BASKET, distinct=True)
+        .groupBy("item", "other").agg(F.sum("customers").alias("together")))
+    # An offer is found by way of every item bought along with one of the basket's, so few rows become very many.
+    partners = together.groupBy(F.col("other").alias("item")).agg(F.count(F.lit(1)).alias("n"))
+    rows = contents.join(partners, "item").agg(F.sum("n")).first()[0] or 0
+    owned = contents.select("basket", F.col("item").alias("owned")).repartition(1 + rows // ROWS_PER_TASK, "basket")
+    scores = (salted_inner_join(owned, together, "owned", "other", COMMON_ITEM, distinct=True)
+              .groupBy("basket", "item").agg(F.sum("together").alias("score"), F.bool_or(F.col("item") == F.col("owned")).alias("bought"))
+              .where("not bought"))
     best = Window.partitionBy("basket").orderBy(F.desc("score"), "item")
     offers = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)
-    return customers.join(offers, "basket").select("Id", F.col("rank").cast("int").alias("rank"), "item", "score")
+    return customers.select("Id", "basket").join(offers, "basket").select("Id", F.col("rank").cast("int").alias("rank"), "item", "score")
 
 
 # Cross-check SQL (DuckDB), straight from the rules.

@@ -19,6 +19,19 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from exportlens.session import table_root
+
+
+def written_once(df: DataFrame) -> DataFrame:
+    """The rows, computed once and kept as files of their own in the session's shared folder.
+
+    For a result that later steps read several times, or a loop: the plan doesn't grow, and a
+    lost executor doesn't send the job back to the start.
+    """
+    path = f"{table_root(df.sparkSession)}/steps/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 @dataclass(frozen=True)
 class LoadResult:
