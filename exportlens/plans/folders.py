@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from exportlens.operators.aggregates import age_dims
+from exportlens.operators.aggregates import NULL_LABEL, age_dims
 from exportlens.plans.pairs import column_or_null, pair_totals
 from exportlens.plans.report import order_total_report, series_from_crosstab
 from exportlens.sinks import tables as sink
@@ -243,8 +243,26 @@ def folder_status(drops: DropSet) -> DataFrame:
     return s.withColumn("_status", status)
 
 
-def csv_to_report(drops: DropSet) -> DataFrame:
-    """The whole job for every folder at once: status and chart series per folder.
+def folder_crosstab(custs: DataFrame, ords: DataFrame) -> DataFrame:
+    """Kept pairs and totals per folder, gender and age bucket, of rows with a folder and their join key as ``_key``."""
+    label, pos = age_dims(F.col("age"))
+    return pair_totals(custs, ords, {"gender": F.col("gender"), "age_bucket": label, "position": pos},
+                       {}, customer_key="_key", order_key="_key", on=["folder"])
+
+
+def folder_series(statuses: DataFrame, crosstab: DataFrame, null_label: str | None = NULL_LABEL) -> DataFrame:
+    """Status and chart series per folder; one that cannot finish gives one row with its status."""
+    series = series_from_crosstab(crosstab, null_label, group_cols=["folder"], fail_empty=False)
+    out = statuses.select("folder", "_status").join(series, "folder", "left")
+    status = F.coalesce(F.col("_status"),
+                        F.when(F.col("position").isNotNull(), F.lit("ok")).otherwise(F.lit("empty")))
+    ok = status == F.lit("ok")
+    return out.select("folder", status.alias("status"),
+                      *[F.when(ok, F.col(c)).alias(c) for c in ("dimension", "position", "label", "total")])
+
+
+def csv_to_report(drops: DropSet, null_label: str | None = NULL_LABEL) -> DataFrame:
+    """The report of every folder at once: status and chart series per folder.
 
     Each folder's customers and orders files are joined on their detected
     keys (folder and key must match), cancelled orders dropped, and the
@@ -253,24 +271,10 @@ def csv_to_report(drops: DropSet) -> DataFrame:
     """
     st = folder_status(drops)
     runnable = st.where(F.col("_status").isNull()).select("folder")
-    cf = _side_facts(drops, "customers", "c_")
-    of = _side_facts(drops, "orders", "o_")
-    custs = _keyed_rows(drops, cf, "c_", ["gender", "age"]).join(runnable, "folder", "left_semi")
-    ords = (_keyed_rows(drops, of, "o_", ["Order_Status", "Order_Total"])
-            .join(runnable, "folder", "left_semi"))
-    label, pos = age_dims(F.col("age"))
-    ct = pair_totals(custs, ords, {"gender": F.col("gender"), "age_bucket": label, "position": pos},
-                     {}, customer_key="_key", order_key="_key", on=["folder"])
-    series = series_from_crosstab(ct, group_cols=["folder"], fail_empty=False)
-    out = st.select("folder", "_status").join(series, "folder", "left")
-    status = F.coalesce(F.col("_status"),
-                        F.when(F.col("position").isNotNull(), F.lit("ok")).otherwise(F.lit("empty")))
-    ok = status == F.lit("ok")
-    return out.select("folder", status.alias("status"),
-                      F.when(ok, F.col("dimension")).alias("dimension"),
-                      F.when(ok, F.col("position")).alias("position"),
-                      F.when(ok, F.col("label")).alias("label"),
-                      F.when(ok, F.col("total")).alias("total"))
+    custs = _keyed_rows(drops, _side_facts(drops, "customers", "c_"), "c_", ["gender", "age"])
+    ords = _keyed_rows(drops, _side_facts(drops, "orders", "o_"), "o_", ["Order_Status", "Order_Total"])
+    return folder_series(st, folder_crosstab(custs.join(runnable, "folder", "left_semi"),
+                                             ords.join(runnable, "folder", "left_semi")), null_label)
 
 
 def load_status(drops: DropSet, side: str, columns: Sequence[str]) -> DataFrame:
@@ -468,16 +472,6 @@ def report_over_appended_history(drops: DropSet, database: str, root: str) -> Da
     return order_total_report(spark.table(custs_t), spark.table(ords_t))
 
 
-def publish_report(drops: DropSet, database: str, root: str) -> DataFrame:
-    """csv_to_report for every folder, published whole as ``<database>.report_series``.
-
-    The series is written to a new version folder and the table repointed only
-    after the write completed, so a stop at any point leaves either the old
-    series or the new one, and a rerun publishes the same rows again.
-    """
-    return sink.publish(csv_to_report(drops), f"{database}.report_series", f"{root}/report_series")
-
-
 def list_file_names(spark: SparkSession, folder: str) -> list[str]:
     """Names of the files directly in ``folder``, on any Hadoop file system."""
     jvm = spark.sparkContext._jvm

@@ -51,7 +51,7 @@ def order_total_by_age_bucket(customers: DataFrame, orders: DataFrame) -> DataFr
     return stack_buckets(wide, [])
 
 
-def series_from_crosstab(ct: DataFrame, null_label: str = NULL_LABEL,
+def series_from_crosstab(ct: DataFrame, null_label: str | None = NULL_LABEL,
                          group_cols: Sequence[str] = (), fail_empty: bool = True) -> DataFrame:
     """Choose the report's dimension from the data and return its chart series.
 
