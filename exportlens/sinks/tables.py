@@ -185,9 +185,9 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
     return df.sparkSession.read.parquet(path)
 
 
-def upsert_latest(incoming: DataFrame, table: str, root: str, key: str,
+def upsert_latest(incoming: DataFrame, table: str, root: str, key: str | Sequence[str],
                   value_cols: Sequence[str], order_cols: Sequence[str]) -> LoadResult:
-    """Merge rows into ``table`` by ``key``: new keys are inserted, existing replaced.
+    """Merge rows into ``table`` by ``key`` (one column or several): new keys are inserted, existing replaced.
 
     For each key the row with the greatest ``order_cols`` wins, whether it is
     already in the table or incoming, so merging the same input again changes
@@ -196,7 +196,8 @@ def upsert_latest(incoming: DataFrame, table: str, root: str, key: str,
     is published as a new version.
     """
     spark = incoming.sparkSession
-    all_cols = [key, *value_cols, *order_cols]
+    keys = [key] if isinstance(key, str) else list(key)
+    all_cols = [*keys, *value_cols, *order_cols]
     typed = {f.name: f.dataType.simpleString() for f in incoming.schema.fields}
     ensure_table(spark, table, all_cols, root, typed=typed)
     current = spark.table(table).select(*[F.col(f"`{c}`") for c in all_cols])
@@ -204,8 +205,8 @@ def upsert_latest(incoming: DataFrame, table: str, root: str, key: str,
     both = current.unionByName(merged_in)
     winner = F.max_by(F.struct(*[F.col(f"`{c}`") for c in list(value_cols) + list(order_cols)]),
                       F.struct(*[F.col(f"`{c}`") for c in order_cols]))
-    merged = (both.groupBy(F.col(f"`{key}`")).agg(winner.alias("_w"))
-              .select(key, *[F.col("_w")[c].alias(c) for c in list(value_cols) + list(order_cols)]))
+    merged = (both.groupBy(*[F.col(f"`{k}`") for k in keys]).agg(winner.alias("_w"))
+              .select(*keys, *[F.col("_w")[c].alias(c) for c in list(value_cols) + list(order_cols)]))
     staged = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
     obs = Observation()
     merged.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(staged)

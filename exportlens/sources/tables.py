@@ -12,6 +12,7 @@ ORDER_COLUMNS = ("Id", "Order_Datetime", "Order_Status", "Order_Total", "Items",
 CUSTOMERS_TABLE = "customer_export"
 ORDERS_TABLE = "order_export"
 DELIVERIES_TABLE = "export_files"
+REEXPORTS_TABLE = "folder_reexports"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
