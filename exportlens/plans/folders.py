@@ -277,42 +277,49 @@ def csv_to_report(drops: DropSet, null_label: str | None = NULL_LABEL) -> DataFr
                                              ords.join(runnable, "folder", "left_semi")), null_label)
 
 
-def load_status(drops: DropSet, side: str, columns: Sequence[str]) -> DataFrame:
-    """Per folder: the side's chosen file, rows loaded and load status.
-
-    'missing_file', then 'failed' (a repeated or unknown column name), then
-    'empty' (no header or no data rows), else 'loaded'.
+def _load_outcome(file_name: Column, columns: Sequence[str]) -> Column:
+    """What loading a file with facts ``header`` and ``data_rows`` comes to: 'missing_file', then 'failed' (a
+    repeated or unknown column name), then 'empty' (no header or no data rows), else 'loaded'."""
+    header = F.col("header")
+    return (F.when(file_name.isNull(), F.lit("missing_file"))
+            .when(header.isNotNull() & ~fits_columns(header, columns), F.lit("failed"))
+            .when(header.isNull() | (F.coalesce(F.col("data_rows"), F.lit(0)) == 0), F.lit("empty"))
+            .otherwise(F.lit("loaded")))
+
+
+def _written_loads(drops: DropSet, loads: DataFrame, key: str, columns: Sequence[str], table: str, root: str,
+                   count: str) -> tuple[DataFrame, DataFrame]:
+    """Write the rows of every load at once; return them with their ``key``, and the report on all loads.
+
+    loads: one row per load with its key, FILE_KEY and status. The report adds the rows that were written for each
+    load, counted in the written files, and is kept as ``<table>_loads``.
     """
-    prefix = "x_"
-    f = _side_facts(drops, side, prefix)
-    header = F.col(f"{prefix}header")
-    status = (F.when(F.col(f"{prefix}file").isNull(), F.lit("missing_file"))
-              .when(header.isNotNull() & ~fits_columns(header, columns), F.lit("failed"))
-              .when(header.isNull() | (F.coalesce(F.col(f"{prefix}rows"), F.lit(0)) == 0),
-                    F.lit("empty"))
-              .otherwise(F.lit("loaded")))
-    return f.select("folder", F.col(f"{prefix}file").alias("file_name"),
-                    F.when(status == "loaded", F.col(f"{prefix}rows"))
-                     .otherwise(F.lit(0)).cast("bigint").alias("rows_loaded"),
-                    status.alias("status"))
+    loaded = loads.where(F.col("status") == "loaded").select(F.col(key).alias("_load"), *FILE_KEY)
+    rows = table_rows(drops.recs, drops.facts, columns).join(loaded, FILE_KEY)
+    written = sink.written_once(rows.select(*columns, "_load"))
+    counts = written.groupBy(F.col("_load").alias(key)).agg(F.count(F.lit(1)).alias(count))
+    report = loads.join(counts, key, "left").fillna(0, [count])
+    return written, sink.publish(report.select(*loads.columns[:-1], count, "status"), f"{table}_loads", f"{root}_loads")
 
 
 def load_folders_by_replace(drops: DropSet, side: str, table: str, root: str) -> DataFrame:
     """Replace ``table`` from each folder's file in folder order; return per-folder outcomes.
 
-    Only a 'loaded' folder changes the table, so the final state is the rows
-    of the last loaded folder. Every folder's outcome is computed in one pass
-    and that final version is published once, all-or-nothing; a run with no
-    loadable folder keeps the table's old rows.
+    Only a 'loaded' folder changes the table, so it ends with the rows of the last loaded folder. All loads are
+    written together and that last one is put in place, all-or-nothing; a run with no loadable folder keeps the
+    table's old rows. The outcomes (folder, file_name, rows_loaded, status) are kept as ``<table>_loads``.
     """
     columns = CUSTOMER_COLUMNS if side == "customers" else ORDER_COLUMNS
-    statuses = load_status(drops, side, columns)
-    last = (statuses.where(F.col("status") == "loaded")
-            .agg(F.max("folder").alias("folder")).where(F.col("folder").isNotNull()))
-    chosen = statuses.join(last, "folder", "left_semi").select(*FILE_KEY)
-    rows = table_rows(drops.recs.join(chosen, FILE_KEY, "left_semi"), drops.facts, columns)
-    sink.load_replace(rows.select(*columns), table, root)
-    return statuses
+    chosen = chosen_files(drops).where(F.col("side") == side).drop("side").join(drops.facts, FILE_KEY, "left")
+    loads = chosen.select(*FILE_KEY, _load_outcome(F.col("file_name"), columns).alias("status"))
+    written, report = _written_loads(drops, loads, "folder", columns, table, root, "rows_loaded")
+    _keep_last(written, columns, table, root)
+    return report
+
+
+def _keep_last(written: DataFrame, columns: Sequence[str], table: str, root: str) -> None:
+    last = written.agg(F.max("_load")).first()[0]
+    sink.load_replace(written.where(F.col("_load") == F.lit(last)).select(*columns), table, root)
 
 
 def _accepted(drops: DropSet, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -334,48 +341,34 @@ def delivery_rows(drops: DropSet, names: Sequence[str], columns: Sequence[str])
     return deliveries.join(rows, FILE_KEY).select("file_id", *FILE_KEY, "row_no", *columns)
 
 
+def _delivery_loads(drops: DropSet, names: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Every delivery of ``names`` with what loading it comes to."""
+    return (drops.log.where(F.col("file_name").isin(*names)).join(drops.facts, FILE_KEY, "left")
+            .select("file_id", *FILE_KEY, _load_outcome(F.col("file_name"), columns).alias("status")))
+
+
 def append_deliveries(drops: DropSet, names: Sequence[str], columns: Sequence[str], table: str,
                       root: str) -> DataFrame:
-    """Append every accepted delivery to ``table``; return rows appended per delivery.
+    """Append every accepted delivery to ``table``; return rows appended and status per delivery.
 
     All deliveries go in one append (a bag, so the order of appends does not
-    change the table). Rejected headers and empty files append nothing.
+    change the table). Rejected headers and empty files append nothing. The report is kept as ``<table>_loads``.
     """
-    rows = delivery_rows(drops, names, columns)
-    sink.load_append(rows.select(*columns), table, root)
-    accepted = _accepted(drops, names, columns).withColumn("_ok", F.lit(True))
-    return (drops.log.where(F.col("file_name").isin(*names))
-            .join(drops.facts.select(*FILE_KEY, "data_rows"), FILE_KEY, "left")
-            .join(accepted, FILE_KEY, "left")
-            .select("file_id", *FILE_KEY,
-                    F.when(F.col("_ok"), F.col("data_rows")).otherwise(F.lit(0))
-                     .cast("bigint").alias("rows_appended")))
+    written, report = _written_loads(drops, _delivery_loads(drops, names, columns), "file_id", columns, table, root, "rows_appended")
+    sink.load_append(written.select(*columns), table, root)
+    return report
 
 
 def replace_deliveries(drops: DropSet, names: Sequence[str], columns: Sequence[str], table: str,
                        root: str) -> DataFrame:
-    """Replace ``table`` from each delivery in file_id order; return per-delivery outcomes.
+    """Replace ``table`` from each delivery in file_id order; return rows loaded and status per delivery.
 
-    The table ends with the rows of the last delivery that replaced; that
-    version alone is written and published, all-or-nothing.
+    The table ends with the rows of the last delivery that replaced, put in place all-or-nothing. The report is
+    kept as ``<table>_loads``.
     """
-    accepted = _accepted(drops, names, columns).withColumn("_ok", F.lit(True))
-    outcomes = (drops.log.where(F.col("file_name").isin(*names))
-                .join(drops.facts.select(*FILE_KEY, "header", "data_rows"), FILE_KEY, "left")
-                .join(accepted, FILE_KEY, "left")
-                .select("file_id", *FILE_KEY,
-                        F.when(F.col("_ok"), F.col("data_rows")).otherwise(F.lit(0))
-                         .cast("bigint").alias("rows_loaded"),
-                        F.when(F.col("_ok"), F.lit("loaded"))
-                         .when(F.col("header").isNotNull() & ~fits_columns(F.col("header"), columns),
-                               F.lit("failed"))
-                         .otherwise(F.lit("empty")).alias("status")))
-    last = (outcomes.where(F.col("status") == "loaded")
-            .agg(F.max("file_id").alias("file_id")).where(F.col("file_id").isNotNull()))
-    chosen = drops.log.join(last, "file_id", "left_semi").select(*FILE_KEY)
-    rows = table_rows(drops.recs.join(chosen, FILE_KEY, "left_semi"), drops.facts, columns)
-    sink.load_replace(rows.select(*columns), table, root)
-    return outcomes
+    written, report = _written_loads(drops, _delivery_loads(drops, names, columns), "file_id", columns, table, root, "rows_loaded")
+    _keep_last(written, columns, table, root)
+    return report
 
 
 def latest_customers(drops: DropSet) -> DataFrame:

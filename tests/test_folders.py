@@ -115,3 +115,12 @@ def test_scan_first_available_reads_only_the_chosen_file(spark, scratch, drops):
     assert name == "Orders.csv" and rows == {("Orders.csv", 0): "Order_Total", ("Orders.csv", 1): "3e2"}
     with pytest.raises(FileNotFoundError, match="run-4/Orders.csv or .*run-4/Order.csv"):
         scan_first_available(spark, os.path.join(scratch, "exports/2021-09-08/run-4"), ORDERS_NAMES)
+
+
+def test_load_reports_count_the_written_rows_and_are_kept(spark, scratch, drops):
+    from exportlens.sources.tables import ORDER_COLUMNS
+    table = f"t_{uuid.uuid4().hex[:8]}.orders"
+    for load, rows in ((folders.append_deliveries, 7), (folders.replace_deliveries, 1)):
+        report = load(drops, ["Orders.csv", "Order.csv"], ORDER_COLUMNS, f"{table}_{rows}", f"{scratch}/{rows}")
+        assert sorted(tuple(r)[3:] for r in report.collect()) == [(0, "empty"), (0, "failed"), (1, "loaded"), (1, "loaded"), (1, "loaded"), (1, "loaded"), (3, "loaded")]
+        assert spark.table(f"{table}_{rows}").count() == rows and spark.table(f"{table}_{rows}_loads").count() == 7
