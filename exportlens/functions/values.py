@@ -60,13 +60,13 @@ def int_or_null(c: Column | str) -> Column:
 
     ``'17.9'`` gives 17 and ``'-0.5'`` gives 0; values outside the 64-bit range
     give NULL. The digits before the point are read by themselves, so a long
-    fraction never rounds up; only numerals with an exponent go through decimal.
+    fraction never rounds up; numerals with an exponent go through a decimal of 18 places.
     """
     trimmed = F.trim(_col(c))
     whole = F.regexp_extract(trimmed, r"^([+-]?[0-9]*)", 1)
     plain = F.when(whole.isin("", "+", "-"), F.lit(0).cast("bigint")).otherwise(whole.try_cast("bigint"))
     return (F.when(~trimmed.rlike(NUMERAL_REGEX), F.lit(None).cast("bigint"))
-            .when(trimmed.rlike("[eE]"), numeral_or_null(c).try_cast("bigint"))
+            .when(trimmed.rlike("[eE]"), trimmed.try_cast("decimal(38,18)").try_cast("bigint"))
             .otherwise(plain))
 
 

@@ -10,8 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from exportlens.functions.values import (folded, int_or_null, is_numeral, number_as_double, number_or_default,
-                                         numeral_or_null)
+from exportlens.functions.values import (folded, int_or_null, is_numeral, number_as_double, number_or_default)
 from exportlens.functions.buckets import bucket_label, bucket_position
 from exportlens.operators.relational import CANCELLED
 from exportlens.plans.pairs import (KEPT_PAIRS_CTE, ORDER_STATUS, ORDER_TOTAL, bucket_sql,
@@ -180,10 +179,10 @@ def unbucketed_ages(customers: DataFrame, col: str = "age") -> DataFrame:
     hold). ``'-0.5'`` truncates to 0 and is not listed.
     """
     age = _c(col)
-    value = numeral_or_null(age)
+    years = int_or_null(age)
     reason = (F.when(age.isNull() | (age == F.lit("")), F.lit("missing"))
               .when(~is_numeral(age), F.lit("unreadable"))
-              .when(value.isNull() | (value <= F.lit(-1)) | (value >= F.lit(200)),
+              .when(years.isNull() | (years < F.lit(0)) | (years >= F.lit(200)),
                     F.lit("out_of_range")))
     return customers.withColumn("reason", reason).where(F.col("reason").isNotNull())
 

@@ -51,8 +51,8 @@ def test_blank_to_null_keeps_spaces_and_zero(spark):
 
 def test_numerals_outside_the_decimal_range_and_long_fractions(spark):
     from exportlens.functions.values import int_or_null, number_as_double
-    texts = ["1e40", "0.0000004", "57\n", "17.9999999", "-0.9999999", ".5", "179e-1", "99999999999999999999"]
+    texts = ["1e40", "0.0000004", "57\n", "17.9999999", "-0.9999999", ".5", "179e-1", "99999999999999999999", "1.79999999e1", "-9.999999999e-1", "1e19"]
     rows = spark.createDataFrame([(t,) for t in texts], "t string").select("t", number_as_double("t").alias("n"), int_or_null("t").alias("i"))
     found = {r.t: (r.n, r.i) for r in rows.collect()}
     assert found["1e40"][0] == 1e40 and found["0.0000004"][0] == 4e-7 and found["57\n"] == (0.0, None)
-    assert [found[t][1] for t in texts[3:]] == [17, 0, 0, 17, None]
+    assert [found[t][1] for t in texts[3:]] == [17, 0, 0, 17, None, 17, 0, None]
