@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from exportlens.llm.words import blocks
 
+#: Text looked at together; its trigrams take some hundred times its size in memory.
+BLOCK_BYTES = 1 << 20
 BUCKET_BITS = 18
 BUCKETS = 1 << BUCKET_BITS
 ROUNDS = 8
@@ -78,7 +80,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in blocks(whole)):
+        for batch in (part for whole in batches for part in blocks(whole, most=BLOCK_BYTES)):
             yield _predicted(batch, shared.value)[0]
 
     return docs.select("doc_id", "text").mapInArrow(
@@ -92,7 +94,7 @@ def in_learned_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (part for whole in batches for part in blocks(whole)):
+        for batch in (part for whole in batches for part in blocks(whole, most=BLOCK_BYTES)):
             found, typical = _predicted(batch, shared.value)
             yield batch.filter(pc.and_(pc.not_equal(found["lang_pred"], UNDETERMINED), pa.array(typical)))
 
@@ -125,7 +127,7 @@ def _letters() -> np.ndarray:
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     totals: dict[str, np.ndarray] = {}
-    for batch in (part for whole in batches for part in blocks(whole)):
+    for batch in (part for whole in batches for part in blocks(whole, most=BLOCK_BYTES)):
         owner, bucket = _trigrams(batch["text"].to_pylist())
         languages, which = np.unique(np.array(batch["lang"].to_pylist(), object).astype(str), return_inverse=True)
         for number, language in enumerate(languages.tolist()):

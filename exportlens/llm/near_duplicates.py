@@ -21,7 +21,9 @@ comparison a copy, and no step gathers a group in one task.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import count
+from operator import add
 
 import numpy as np
 import pyarrow as pa
@@ -35,15 +37,19 @@ from exportlens.llm.words import Words, blocks, mix, split_words, windows
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
 TREES = 10
+#: Minwise tokens that name nodes.
 SKETCH_TOKENS = 64
-#: A pair at the threshold differs in 15 of 64 marks on average, and in more than 34 less than once in a million times.
-MOST_DIFFERENT_MARKS = 34
+#: Minwise tokens of which a set's marks keep four bits each, sixteen in a number.
+MARKS = [f"m{i}" for i in range(8)]
+MARKED_TOKENS = 16 * len(MARKS)
+#: A pair at the threshold differs in 30 of 128 marks on average, and in more than 54 less than once in a million times.
+MOST_DIFFERENT_MARKS = 54
 #: Sets outside a node's largest group that are compared with all of the node.
 FEW_OUTSIDERS = 100
 #: Sets still together after so many branchings agree in nearly every token; they are compared in full.
 DEEPEST = 60
 
-_FACTORS = np.random.default_rng(5).integers(0, 2**64, SKETCH_TOKENS, dtype=np.uint64) | np.uint64(1)
+_FACTORS = np.random.default_rng(5).integers(0, 2**64, MARKED_TOKENS, dtype=np.uint64) | np.uint64(1)
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -56,13 +62,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     sketches = stored(
-        docs.mapInArrow(_sketch, "doc_id long, n_shingles long, low long, high long, tokens array<int>")
+        docs.mapInArrow(_sketch, f"doc_id long, n_shingles long, low long, high long, tokens array<int>, {' long, '.join(MARKS)} long")
     )
     same = ["low", "high", "n_shingles"]
     sets = stored(
-        sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"), F.first("tokens").alias("tokens"))
+        sketches.where("n_shingles > 0").groupBy(*same).agg(F.min("doc_id").alias("id"), *[F.first(c).alias(c) for c in ("tokens", *MARKS)])
     )
-    groups = _groups(docs, sets.select("id", "tokens"))
+    groups = _groups(docs, sets)
     members = sketches.select("doc_id", *same).distinct().join(sets.select("id", *same), same, "left")
     root = F.coalesce("root", "id", "doc_id")
     return members.join(groups, members["id"] == groups["node"], "left").select(
@@ -74,7 +80,7 @@ def _groups(docs: DataFrame, sets: DataFrame) -> DataFrame:
     """(node, root) for every set that is linked to another."""
     trees = sets.select("id", F.posexplode(F.slice("tokens", 1, TREES)).alias("tree", "token"))
     rows = trees.select(F.xxhash64("tree", "token").alias("path"), "id")
-    marks = stored(sets.mapInArrow(_marks, "id long, m0 long, m1 long, m2 long, m3 long"))
+    marks = sets.select("id", "n_shingles", *MARKS)
     groups = sets.select(F.col("id").alias("node"), F.col("id").alias("root")).limit(0)
     few = F.col("outsiders") <= FEW_OUTSIDERS
     shingles = None
@@ -111,7 +117,7 @@ def _unconnected(rows: DataFrame, groups: DataFrame) -> DataFrame:
 
 def _alike_pairs(nodes: DataFrame, few, marks: DataFrame) -> DataFrame:
     """Unconnected pairs a < b to compare: with few sets outside its main group, these with all of a node; else each set
-    with the node's first. Pairs whose sketches rule out a link are left out: most marks of four bits must be the same."""
+    with the node's first. Pairs whose sizes or sketches rule out a link are left out: most marks of four bits must be the same."""
     def different(name: str):
         bits = F.col(name).bitwiseXOR(F.col(f"other_{name}"))
         pairs_of_bits = bits.bitwiseOR(F.shiftrightunsigned(bits, 1))
@@ -119,9 +125,10 @@ def _alike_pairs(nodes: DataFrame, few, marks: DataFrame) -> DataFrame:
 
     sets = nodes.join(marks, "id")
     others = sets.where(F.when(few, F.expr("root != main")).otherwise(F.expr("id = first")))
-    others = others.select("path", *(F.col(c).alias(f"other_{c}") for c in ("id", "root", "m0", "m1", "m2", "m3")))
-    alike = different("m0") + different("m1") + different("m2") + different("m3") <= MOST_DIFFERENT_MARKS
-    pairs = sets.join(others, "path").where(F.expr("root != other_root") & alike)
+    others = others.select(*(F.col(c).alias(f"other_{c}") for c in ("path", "id", "root", "n_shingles", *MARKS)))
+    sizes = [F.col("n_shingles"), F.col("other_n_shingles")]
+    alike = (100 * F.least(*sizes) >= SIMILARITY_PERCENT * F.greatest(*sizes)) & (reduce(add, map(different, MARKS)) <= MOST_DIFFERENT_MARKS)
+    pairs = sets.join(others, (F.col("path") == F.col("other_path")) & F.expr("root != other_root") & alike)
     return pairs.select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct()
 
 
@@ -173,24 +180,18 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sets = shingle_hashes(batch["text"])
         filled = np.flatnonzero(sets.counts)
         first = sets.first[filled]
-        tokens = np.zeros((len(sets.counts), SKETCH_TOKENS), np.int32)
+        tokens = np.zeros((len(sets.counts), MARKED_TOKENS), np.int32)
         sums = np.zeros((2, len(sets.counts)), np.int64)
         if len(filled):
             for i, factor in enumerate(_FACTORS):
                 tokens[filled, i] = (np.minimum.reduceat(sets.hashes * factor, first) >> np.uint64(20)).astype(np.uint32).view(np.int32)
             sums[0, filled] = np.add.reduceat(sets.hashes, first).view(np.int64)
             sums[1, filled] = np.add.reduceat(mix(sets.hashes), first).view(np.int64)
-        lists = pa.ListArray.from_arrays(np.arange(len(tokens) + 1, dtype=np.int32) * SKETCH_TOKENS, tokens.ravel())
-        yield pa.record_batch([batch["doc_id"].cast(pa.int64()), sets.counts, sums[0], sums[1], lists], ["doc_id", "n_shingles", "low", "high", "tokens"])
-
-
-def _marks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Four bits of each minwise token, sixteen tokens in a number."""
-    places = np.arange(0, 64, 4, dtype=np.uint64)
-    for batch in batches:
-        tokens = batch["tokens"].flatten().to_numpy().reshape(-1, 4, 16)
-        marks = ((tokens & 15).astype(np.uint64) << places).sum(axis=2, dtype=np.uint64).view(np.int64)
-        yield pa.record_batch([batch["id"], *marks.T.copy()], ["id", "m0", "m1", "m2", "m3"])
+        lists = pa.ListArray.from_arrays(np.arange(len(tokens) + 1, dtype=np.int32) * SKETCH_TOKENS, tokens[:, :SKETCH_TOKENS].ravel())
+        bits = (tokens & 15).astype(np.uint64).reshape(-1, len(MARKS), 16) << np.arange(0, 64, 4, dtype=np.uint64)
+        marks = bits.sum(axis=2, dtype=np.uint64).view(np.int64)
+        columns = [batch["doc_id"].cast(pa.int64()), sets.counts, sums[0], sums[1], lists, *marks.T.copy()]
+        yield pa.record_batch(columns, ["doc_id", "n_shingles", "low", "high", "tokens", *MARKS])
 
 
 def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
