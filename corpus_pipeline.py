@@ -15,8 +15,11 @@ from exportlens.llm.storage import new_folder
 
 
 def in_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents in a language that the labelled ones are in; texts without letters and unknown languages go."""
-    return in_learned_languages(docs, fit(docs))
+    """Documents in a language that the labelled ones are in; texts without letters and unknown languages go.
+
+    Where no document has a label, nothing is known about languages, and all stay."""
+    model = fit(docs)
+    return in_learned_languages(docs, model) if model.languages else docs
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
