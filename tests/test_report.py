@@ -157,3 +157,9 @@ def test_report_reads_each_table_once(spark, tables, scratch):
     series = report.order_total_report(*(spark.read.parquet(f"{scratch}/{name}") for name in ("customers", "orders")))
     plan = series._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 2
+
+
+def test_project_rename_keeps_the_mapped_columns_in_order(spark):
+    from exportlens.operators.relational import project_rename
+    found = project_rename(spark.createDataFrame([("1", "a", "x")], "`first.Id` string, b string, c string"), {"c": "z", "first.Id": "id"})
+    assert found.columns == ["z", "id"] and tuple(found.first()) == ("x", "1")
