@@ -183,6 +183,11 @@ def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     return items.recommendations(loaded_orders(spark, data_dir))
 
 
+def best_selling_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every month's items by the orders that name them, with their rank in the month before."""
+    return items.best_sellers(loaded_orders(spark, data_dir))
+
+
 def late_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Arrival delay and redelivery flag for every delivered export file."""
     return deliveries.late_deliveries(read_table(spark, data_dir, DELIVERIES_TABLE))

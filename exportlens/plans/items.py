@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from exportlens.functions.values import number_or_default, order_month
 from exportlens.operators.joins import salted_inner_join
 from exportlens.operators.relational import exclude_status
+from exportlens.plans.pairs import month_sql, value_sql
 from exportlens.sinks.tables import written_once
 
 #: Customers with more items than this have their pairs of items formed by several tasks.
@@ -18,8 +20,8 @@ ROWS_PER_TASK = 500_000
 
 
 def split_items(orders: DataFrame, *columns: str) -> DataFrame:
-    """One row per item that an order names: the given columns and ``item``, without outer spaces or empty parts."""
-    items = F.transform(F.split("Items", ";"), lambda item: F.trim(item))
+    """One row per distinct item that an order names: the given columns and ``item``, without outer spaces or empty parts."""
+    items = F.array_distinct(F.transform(F.split("Items", ";"), lambda item: F.trim(item)))
     return orders.select(*columns, F.explode(items).alias("item")).where("item != ''")
 
 
@@ -53,7 +55,32 @@ def recommendations(orders: DataFrame, most: int = 5) -> DataFrame:
     return customers.select("Id", "basket").join(offers, "basket").select("Id", F.col("rank").cast("int").alias("rank"), "item", "score")
 
 
+def best_sellers(orders: DataFrame) -> DataFrame:
+    """Per month and item: the orders that name it, their value, its rank by orders, and its rank in the month before.
+
+    Cancelled orders and those without a readable date are left out. An order counts in full for each item it names.
+    Ties share a rank; ``previous_rank`` is NULL when no order named the item in the month before.
+    """
+    named = split_items(exclude_status(orders).select("Items", order_month("Order_Datetime").alias("order_month"),
+                                                      number_or_default("Order_Total").alias("value"))
+                        .where(F.col("order_month").isNotNull()), "order_month", "value")
+    totals = named.groupBy("order_month", "item").agg(F.count(F.lit(1)).alias("orders"), F.sum("value").cast("double").alias("total"))
+    ranked = totals.withColumn("rank", F.rank().over(Window.partitionBy("order_month").orderBy(F.desc("orders"))).cast("int"))
+    before = ranked.select(F.add_months("order_month", 1).alias("order_month"), "item", F.col("rank").alias("previous_rank"))
+    return ranked.join(before, ["order_month", "item"], "left")
+
+
 # Cross-check SQL (DuckDB), straight from the rules.
+BEST_SELLERS_SQL = f"""WITH kept AS (
+  SELECT {month_sql('Order_Datetime')} AS order_month, {value_sql('Order_Total')} AS v,
+         list_distinct(list_transform(string_split(Items, ';'), lambda x: trim(x, ' '))) AS items
+  FROM order_export WHERE Order_Status IS DISTINCT FROM 'CANCELLED'),
+named AS (SELECT order_month, v, unnest(items) AS item FROM kept WHERE order_month IS NOT NULL),
+totals AS (SELECT order_month, item, count(*) AS orders, CAST(sum(v) AS DOUBLE) AS total FROM named WHERE item <> '' GROUP BY ALL),
+ranked AS (SELECT *, CAST(rank() OVER (PARTITION BY order_month ORDER BY orders DESC) AS INTEGER) AS rank FROM totals)
+SELECT r.*, p.rank AS previous_rank FROM ranked r
+LEFT JOIN ranked p ON p.item = r.item AND p.order_month + INTERVAL 1 MONTH = r.order_month"""
+
 RECOMMENDATIONS_SQL = """WITH named AS (
   SELECT Id, trim(unnest(string_split(Items, ';')), ' ') AS item FROM order_export
   WHERE Id IS NOT NULL AND Order_Status IS DISTINCT FROM 'CANCELLED'),

@@ -40,6 +40,7 @@ PAIRS = {
     "customer_identity_groups": customers.IDENTITY_GROUPS_SQL,
     "customer_rfm_scores": customers.RFM_SCORES_SQL,
     "customer_cohort_retention": customers.COHORT_RETENTION_SQL,
+    "best_selling_items": items.BEST_SELLERS_SQL,
     "item_recommendations": items.RECOMMENDATIONS_SQL,
     "late_deliveries": deliveries.LATE_DELIVERIES_SQL,
 }
