@@ -35,6 +35,14 @@ def customer_versions(states: DataFrame) -> DataFrame:
     return starts.select(*CUSTOMER_COLUMNS, F.col("export_date").alias("valid_from"), F.lead("export_date").over(in_order).alias("valid_to"))
 
 
+def parsed_bodies(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The deliveries with a digest of their body (``content``) in its place, and the records of every distinct body by content."""
+    files = deliveries.withColumn("content", F.sha2("body", 256))
+    bodies = files.select("content", "body").dropDuplicates(["content"])
+    parsed = sink.written_once(records(body_lines(bodies, ["content"]), ["content"]))
+    return files.select("file_id", "folder", "file_name", "arrived_at", "content"), parsed
+
+
 def folders_as_of(deliveries: DataFrame) -> DropSet:
     """Every folder as it stood at the end of each UTC date on which it had a delivery.
 
@@ -42,10 +50,8 @@ def folders_as_of(deliveries: DataFrame) -> DropSet:
     report_date, so jobs over folders treat each date's state as a folder of its own. Of a file name delivered more than
     once, the latest body so far counts. Equal bodies are parsed once.
     """
-    files = deliveries.withColumn("content", F.sha2("body", 256))
-    bodies = files.select("content", "body").dropDuplicates(["content"])
-    parsed = sink.written_once(records(body_lines(bodies, ["content"]), ["content"]))
-    log = files.select("file_id", "folder", "file_name", "arrived_at", "content", utc_date(F.col("arrived_at")).alias("arrived_on"))
+    log, parsed = parsed_bodies(deliveries)
+    log = log.withColumn("arrived_on", utc_date(F.col("arrived_at")))
     dates = log.select("folder", F.col("arrived_on").alias("report_date")).distinct()
     latest = F.max_by(F.struct("file_id", "arrived_at", "content"), F.struct("arrived_at", "file_id"))
     standing = sink.written_once(
