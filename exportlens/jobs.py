@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from exportlens.operators.aggregates import sum_by_key as _sum_by_key
 from exportlens.operators.relational import blank_to_null as _blank_to_null
 from exportlens.operators.relational import exclude_status as _exclude_status
-from exportlens.plans import customers, deliveries, items, quality, report
+from exportlens.plans import customers, deliveries, items, quality, reorders, report
 from exportlens.session import table_root
 from exportlens.sinks.tables import publish
 from exportlens.sources.tables import (DELIVERIES_TABLE, loaded_customers, loaded_orders,
@@ -23,6 +23,7 @@ from exportlens.sources.tables import (DELIVERIES_TABLE, loaded_customers, loade
 HOT_KEY_ROWS = 1_000_000
 QUARANTINE_TOTALS = "quarantine.unparsable_order_totals"
 DASHBOARD = "dashboard.order_cube"
+REORDERS = "predictions.reorders"
 
 
 def _both(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -178,6 +179,12 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(loaded_orders(spark, data_dir))
 
 
+def reorder_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance to order in the latest month, and whether they did; the next month's chances are published
+    as the catalog table ``predictions.reorders``."""
+    return reorders.predict_reorders(loaded_orders(spark, data_dir), REORDERS, f"{table_root(spark)}/predictions/reorders")
+
+
 def item_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to five items for every customer that buyers of the same items bought."""
     return items.recommendations(loaded_orders(spark, data_dir))
