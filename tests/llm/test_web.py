@@ -18,6 +18,10 @@ def test_blocks_of_broken_markup():
     assert lines("no markup at all") == ["no markup at all"]
 
 
+def test_an_apostrophe_opens_no_value():
+    assert lines("<p>One<img alt=it's>two<p>it's<a title = 'x>y' href=\"b>c\">three</a>") == ["One two", "it'sthree"]
+
+
 def test_teaser_articles_do_not_replace_the_main_text():
     story, cards = "<p>A long story about the old town", "<article><p>Card 1</article><article><p>Card 2</article>"
     assert lines(f"<div>{story}</div><div>{cards}</div>") == ["A long story about the old town", "Card 1", "Card 2"]
