@@ -15,6 +15,8 @@ from exportlens.sinks.tables import written_once
 LARGE_BASKET = 1_000
 #: Items in more baskets than this have these scored by several tasks.
 COMMON_ITEM = 1_000_000
+#: So many pairs of items bought together (some 50 MB in an executor's memory) are sent to all tasks at most.
+MOST_SENT_PAIRS = 500_000
 #: Rows of (customer's item, item bought along with it) that one task adds up.
 ROWS_PER_TASK = 500_000
 
@@ -47,8 +49,11 @@ def recommendations(orders: DataFrame, most: int = 5) -> DataFrame:
     partners = together.groupBy(F.col("other").alias("item")).agg(F.count(F.lit(1)).alias("n"))
     rows = contents.join(partners, "item").agg(F.sum("n")).first()[0] or 0
     owned = contents.select("basket", F.col("item").alias("owned")).repartition(1 + rows // ROWS_PER_TASK, "basket")
-    scores = (salted_inner_join(owned, together, "owned", "other", COMMON_ITEM, distinct=True)
-              .groupBy("basket", "item").agg(F.sum("together").alias("score"), F.bool_or(F.col("item") == F.col("owned")).alias("bought"))
+    if together.count() <= MOST_SENT_PAIRS:  # every basket is then scored where it lies
+        ways = owned.join(F.broadcast(together), F.col("owned") == F.col("other"))
+    else:
+        ways = salted_inner_join(owned, together, "owned", "other", COMMON_ITEM, distinct=True)
+    scores = (ways.groupBy("basket", "item").agg(F.sum("together").alias("score"), F.bool_or(F.col("item") == F.col("owned")).alias("bought"))
               .where("not bought"))
     best = Window.partitionBy("basket").orderBy(F.desc("score"), "item")
     offers = scores.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= most)

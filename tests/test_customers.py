@@ -64,3 +64,13 @@ def test_an_empty_cube_is_an_error(spark, scratch):
     cube = report.dashboard_cube(people, orders(spark, [("1", None, "3", None, "CANCELLED")]))
     with pytest.raises(RuntimeError, match="Nothing to report"):
         publish(cube, f"{scratch.rsplit('/', 1)[1].replace('-', '_')}.cube", scratch, if_empty=report.EMPTY_MESSAGE)
+
+
+def test_baskets_with_common_items_are_scored_where_they_lie(spark, monkeypatch):
+    table = orders(spark, [(f"{i}", None, None, f"item {i % 6}; item {i * 5 % 7}") for i in range(60)])
+    monkeypatch.setattr(items, "COMMON_ITEM", 5)
+    offers = items.recommendations(table)
+    found = sorted(tuple(r) for r in offers.collect())
+    assert "_hot_key" not in offers._jdf.queryExecution().optimizedPlan().toString()
+    monkeypatch.setattr(items, "MOST_SENT_PAIRS", 0)
+    assert found and sorted(tuple(r) for r in items.recommendations(table).collect()) == found
