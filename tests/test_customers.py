@@ -74,3 +74,13 @@ def test_baskets_with_common_items_are_scored_where_they_lie(spark, monkeypatch)
     assert "_hot_key" not in offers._jdf.queryExecution().optimizedPlan().toString()
     monkeypatch.setattr(items, "MOST_SENT_PAIRS", 0)
     assert found and sorted(tuple(r) for r in items.recommendations(table).collect()) == found
+
+
+def test_cube_counts_a_customer_once_in_every_grouping(spark, monkeypatch):
+    monkeypatch.setattr(report, "CUBE_ROWS_PER_TASK", 2, raising=False)
+    people = spark.createDataFrame([(f"{i}", "F" if i % 2 else None, "20") for i in range(12)], "Id string, gender string, age string")
+    cube = report.dashboard_cube(people, orders(spark, [(f"{i % 12}", f"01/0{1 + i % 5}/22", "1", None) for i in range(60)]))
+    assert "Expand" not in cube._jdf.queryExecution().optimizedPlan().toString()
+    found = {(r.by_month, r.by_gender, r.by_age_bucket, r.gender): (r.pairs, r.customers) for r in cube.where("not by_month").collect()}
+    assert found == {(False, by, bucket, None): (30, 6) if by else (60, 12) for by in (False, True) for bucket in (False, True)} | {
+        (False, True, bucket, "F"): (30, 6) for bucket in (False, True)}
