@@ -163,3 +163,12 @@ def test_project_rename_keeps_the_mapped_columns_in_order(spark):
     from exportlens.operators.relational import project_rename
     found = project_rename(spark.createDataFrame([("1", "a", "x")], "`first.Id` string, b string, c string"), {"c": "z", "first.Id": "id"})
     assert found.columns == ["z", "id"] and tuple(found.first()) == ("x", "1")
+
+
+def test_repeated_rows_are_told_by_digests_and_nulls_keep_their_place(spark):
+    from exportlens.plans import quality
+
+    rows = [("a", None), (None, "a"), ("a", None), (None, None), ("ab", "c"), ("a", "bc"), ("", None)]
+    counts = quality.repeated_row_counts({"t": spark.createDataFrame(rows, "x string, y string")})
+    assert [tuple(r) for r in counts.collect()] == [("t", 7, 6, 1, 1)]
+    assert "Aggregate [x" not in counts._jdf.queryExecution().optimizedPlan().toString()
