@@ -12,6 +12,9 @@ from exportlens.sinks import tables as sink
 from exportlens.sources.csv_text import body_lines, records
 from exportlens.sources.tables import CUSTOMER_COLUMNS
 
+#: Characters of file bodies that one task parses.
+CHARACTERS_PER_TASK = 4_000_000
+
 
 def merge_customer_versions(drops: DropSet, database: str, root: str) -> DataFrame:
     """Take customer exports into the history of all customers; return every version with its dates.
@@ -36,9 +39,13 @@ def customer_versions(states: DataFrame) -> DataFrame:
 
 
 def parsed_bodies(deliveries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The deliveries with a digest of their body (``content``) in its place, and the records of every distinct body by content."""
+    """The deliveries with a digest of their body (``content``) in its place, and the records of every distinct body by content.
+
+    Bodies are much larger parsed than in a shuffle, so tasks get a bounded amount of text.
+    """
     files = deliveries.withColumn("content", F.sha2("body", 256))
-    bodies = files.select("content", "body").dropDuplicates(["content"])
+    characters = deliveries.agg(F.sum(F.length("body").cast("long"))).first()[0] or 0
+    bodies = files.select("content", "body").repartition(1 + characters // CHARACTERS_PER_TASK, "content").dropDuplicates(["content"])
     parsed = sink.written_once(records(body_lines(bodies, ["content"]), ["content"]))
     return files.select("file_id", "folder", "file_name", "arrived_at", "content"), parsed
 

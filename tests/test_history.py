@@ -48,3 +48,13 @@ def test_later_deliveries_leave_earlier_reports_alone(spark, scratch):
     assert later == first + [(date(2022, 1, 4), 0, "no_key", None, None, None), (date(2022, 1, 5), 1, "ok", "F", 30.0, 30.0),
                              (date(2022, 1, 5), 2, "ok", "nan", 20.0, 20.0), (date(2022, 1, 5), 3, "ok", "nan", 11.0, 10.0)]
     assert record(rows) == later
+
+
+def test_tasks_parse_a_bounded_amount_of_text(spark, monkeypatch):
+    from exportlens.plans import history
+
+    monkeypatch.setattr(history, "CHARACTERS_PER_TASK", 100, raising=False)
+    files = spark.range(40).selectExpr("id AS file_id", "'f' AS folder", "'Orders.csv' AS file_name", "timestamp '2022-01-01' AS arrived_at",
+                                       "concat('Id,Items\\n', id % 30, ',', repeat('x', 50)) AS body")
+    _log, parsed = history.parsed_bodies(files)
+    assert parsed.where("row_no = 1").count() == 30 and len(parsed.inputFiles()) > 8
