@@ -3,6 +3,7 @@
 import uuid
 from datetime import date, datetime
 
+from exportlens.plans import history
 from exportlens.plans.order_log import order_facts, record_order_changes
 
 FILES = "file_id long, folder string, file_name string, arrived_at timestamp, body string"
@@ -44,3 +45,11 @@ def test_facts_name_the_customer_as_known_on_the_export_date(spark):
     assert found == [(FOLDER, date(2022, 1, 3), None, None, None, None, 0.0, *nobody), known, known,
                      (FOLDER, date(2022, 1, 3), "2", None, None, None, 0.0, *nobody)]
     assert order_facts(spark.createDataFrame([], FILES)).count() == 0
+
+
+def test_facts_are_the_same_from_many_small_tasks(spark, monkeypatch):
+    rows = [orders(number, f"{number},{number}", folder=f"exports/2022-01-{number:02d}/run-1") for number in range(1, 13)]
+    found = lambda: sorted((r.folder, r.Id, r.value) for r in order_facts(spark.createDataFrame(rows, FILES)).collect())
+    usual = found()
+    monkeypatch.setattr(history, "CHARACTERS_PER_TASK", 20)
+    assert usual == found() == [(f"exports/2022-01-{n:02d}/run-1", f"{n}", float(n)) for n in range(1, 13)]
